@@ -31,9 +31,11 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(raw: Column) -> Column:
-    """Remove surrounding quotes and undouble inner quotes."""
-    inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+    """Remove surrounding quotes and undouble inner quotes of a quoted field."""
+    return F.when(
+        raw.startswith('"'),
+        F.replace(F.regexp_extract(raw, '^"(.*)"$', 1), F.lit('""'), F.lit('"')),
+    ).otherwise(raw)
 
 
 def field_value(fields: Column, position: Column) -> Column:
@@ -44,5 +46,5 @@ def field_value(fields: Column, position: Column) -> Column:
 
 def last_position(names: Column, name: str) -> Column:
     """1-based position of the last occurrence of ``name`` (0 if absent): a repeated header name binds its later field."""
-    from_end = F.array_position(F.reverse(names), F.lit(name))
-    return F.when(from_end > 0, F.size(names) - from_end + 1).otherwise(F.lit(0))
+    from_end = F.array_position(F.reverse(names), F.lit(name)).cast("int")
+    return F.when(from_end > 0, F.size(names) - from_end + 1).otherwise(F.lit(0)).cast("int")

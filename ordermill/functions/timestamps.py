@@ -16,7 +16,6 @@ ISO_DATE_TIME = (
     "(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
-_HAS_OFFSET = "(Z|[+-][0-9]{2}:[0-9]{2})$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -24,10 +23,13 @@ def parse_instant(text: Column, pattern: str = ISO_DATE_TIME) -> Column:
     """The instant ``text`` names, NULL unless it matches ``pattern`` and is a real time.
 
     Text without an offset is read as UTC, never in the session zone.
+    ``text`` should be a plain column or field: it is referenced twice.
     """
-    with_t = F.regexp_replace(text, "^([0-9]{4}-[0-9]{2}-[0-9]{2}) ", "$1T")
-    zoned = F.when(with_t.rlike(_HAS_OFFSET), with_t).otherwise(F.concat(with_t, F.lit("Z")))
-    return F.when(text.rlike(pattern), zoned.try_cast("timestamp"))
+    utc_if_naive = F.regexp_replace(
+        text, "^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9:.]+)$", "$1T$2Z"
+    )
+    with_t = F.regexp_replace(utc_if_naive, "^([0-9]{4}-[0-9]{2}-[0-9]{2}) ", "$1T")
+    return F.when(text.rlike(pattern), with_t.try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -170,7 +170,7 @@ def lookup_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- stream route, streaming form ---------------------------------------------
 def _message_stream(spark, folder, max_files=None):
-    return EV.message_stream(spark, _raw(spark, folder).path("order_events"), max_files)
+    return EV.message_stream(spark, _raw(spark, folder).stream_path("order_events"), max_files)
 
 
 def event_stream_source(spark: SparkSession, folder: str) -> DataFrame:

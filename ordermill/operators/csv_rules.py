@@ -53,26 +53,38 @@ def with_positions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def record_values(fields: Column) -> dict[str, Column]:
-    """Text of each required column in one record (NULL when empty or absent)."""
-    return {c: csv_text.field_value(fields, F.col(f"pos_{c}")) for c in UPLOAD_REQUIRED_COLUMNS}
+def record_texts(fields: Column) -> Column:
+    """struct of the text of each required column in one record (NULL when empty or absent)."""
+    return F.struct(*[
+        csv_text.field_value(fields, F.col(f"pos_{c}")).alias(c) for c in UPLOAD_REQUIRED_COLUMNS
+    ])
 
 
 def whole_number(text: Column) -> Column:
     return F.when(text.rlike(_SIGNED_DIGITS), strip_whitespace(text).try_cast("bigint"))
 
 
-def record_reason(values: dict[str, Column]) -> Column:
-    """The first failed rule of a record, in the upload route's order, or NULL."""
-    quantity = whole_number(values["quantity"])
-    status = values["order_status"]
+def typed_record(texts: Column) -> Column:
+    """struct of the record's converted values (NULL where a value does not convert)."""
+    return F.struct(
+        whole_number(texts["quantity"]).alias("quantity"),
+        texts["order_status"].alias("order_status"),
+        price_from_text(texts["unit_price"]).alias("unit_price"),
+        parse_instant(texts["created_at"], ISO_DATE_TIME).alias("created_at"),
+        parse_instant(texts["updated_at"], ISO_DATE_TIME).alias("updated_at"),
+    )
+
+
+def record_reason(typed: Column) -> Column:
+    """The first failed rule of a converted record, in the upload route's order, or NULL."""
+    quantity, status = typed["quantity"], typed["order_status"]
     return F.coalesce(
         F.when(quantity.isNull(), F.lit("bad_quantity")),
         F.when(quantity <= 0, F.lit("nonpositive_quantity")),
         F.when(status.isNull() | ~status.isin(*STATUSES), F.lit("bad_status")),
-        F.when(price_from_text(values["unit_price"]).isNull(), F.lit("bad_price")),
-        F.when(parse_instant(values["created_at"], ISO_DATE_TIME).isNull(), F.lit("bad_created_at")),
-        F.when(parse_instant(values["updated_at"], ISO_DATE_TIME).isNull(), F.lit("bad_updated_at")),
+        F.when(typed["unit_price"].isNull(), F.lit("bad_price")),
+        F.when(typed["created_at"].isNull(), F.lit("bad_created_at")),
+        F.when(typed["updated_at"].isNull(), F.lit("bad_updated_at")),
     )
 
 
@@ -83,11 +95,11 @@ def checked_files(files: DataFrame) -> DataFrame:
     over its records), and the verdict takes the lowest failing record.
     """
     parsed = with_positions(with_header_check(parse_files(files)))
+    texts = F.transform("body", record_texts)
+    typed = F.transform(texts, typed_record)
     outcomes = F.transform(
-        "body",
-        lambda fields, i: F.struct(
-            (i + 2).cast("int").alias("record_no"), record_reason(record_values(fields)).alias("reason")
-        ),
+        typed,
+        lambda t, i: F.struct((i + 2).cast("int").alias("record_no"), record_reason(t).alias("reason")),
     )
     first_bad = F.try_element_at(F.filter(outcomes, lambda o: o["reason"].isNotNull()), F.lit(1))
     header_failed = ~F.col("header_ok")
@@ -111,12 +123,17 @@ def csv_file_verdict(checked: DataFrame) -> DataFrame:
 
 def csv_row_validate(files: DataFrame) -> DataFrame:
     """One row per record of each file that passes the header check: ok and reject_reason."""
-    parsed = with_positions(with_header_check(parse_files(files))).filter("header_ok")
-    exploded = parsed.select("*", F.posexplode("body").alias("pos", "fields"))
-    reason = record_reason(record_values(F.col("fields")))
-    return exploded.select(
+    parsed = with_positions(with_header_check(parse_files(files)))
+    well_headed = F.when(F.col("header_ok"), F.col("body"))
+    exploded = parsed.select("*", F.posexplode(well_headed).alias("pos", "fields"))
+    judged = (
+        exploded.withColumn("_texts", record_texts(F.col("fields")))
+        .withColumn("_typed", typed_record(F.col("_texts")))
+        .withColumn("_reason", record_reason(F.col("_typed")))
+    )
+    return judged.select(
         *FILE_KEY,
         (F.col("pos") + 2).cast("int").alias("record_no"),
-        reason.isNull().alias("ok"),
-        reason.alias("reject_reason"),
+        F.col("_reason").isNull().alias("ok"),
+        F.col("_reason").alias("reject_reason"),
     )

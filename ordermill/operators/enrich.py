@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
-from ordermill.functions.money import cents_text, order_total, price_from_text
-from ordermill.functions.timestamps import ISO_DATE_TIME, parse_instant, utc_date, written_date
-from ordermill.operators.csv_rules import record_values, whole_number
+from ordermill.functions.money import cents_text, order_total
+from ordermill.functions.timestamps import utc_date, written_date
+from ordermill.operators.csv_rules import record_texts, typed_record
 from ordermill.schema import CANONICAL, LOOKUP_CELLS, PRICE, conform
 
 
@@ -72,20 +72,21 @@ def upload_enrich(records: DataFrame) -> DataFrame:
     offset is UTC; order_date is the date written in created_at, in its own
     offset; ingested_at is the upload time of the file's version.
     """
-    v = record_values(F.col("fields"))
-    quantity = whole_number(v["quantity"])
-    price = price_from_text(v["unit_price"])
-    return records.select(_canonical({
+    staged = records.withColumn("_v", record_texts(F.col("fields"))).withColumn(
+        "_t", typed_record(F.col("_v"))
+    )
+    v, t = F.col("_v"), F.col("_t")
+    return staged.select(_canonical({
         "order_id": v["order_id"],
         "customer_id": v["customer_id"],
         "product_id": v["product_id"],
-        "quantity": quantity,
-        "unit_price": price,
-        "order_total": order_total(quantity, price),
+        "quantity": t["quantity"],
+        "unit_price": t["unit_price"],
+        "order_total": order_total(t["quantity"], t["unit_price"]),
         "order_status": v["order_status"],
         "region": v["region"],
-        "created_at": parse_instant(v["created_at"], ISO_DATE_TIME),
-        "updated_at": parse_instant(v["updated_at"], ISO_DATE_TIME),
+        "created_at": t["created_at"],
+        "updated_at": t["updated_at"],
         "order_date": written_date(v["created_at"]),
         "source": F.lit("upload"),
         "ingested_at": F.col("uploaded_at"),

@@ -9,6 +9,7 @@ a rerun adds nothing, while a new generation of a known path loads anew.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,11 +45,16 @@ def quarantine_path(object_name):
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
-    """One row per record of accepted files, with its file key and fields."""
-    return checked.filter("accepted").select(
+    """One row per record of accepted files, with its file key and fields.
+
+    Rejected files explode an empty list instead of being filtered out: a
+    filter on ``accepted`` would be pushed below the parsing and repeat it.
+    """
+    records = F.when(F.col("accepted"), F.col("body"))
+    return checked.select(
         *FILE_KEY, "uploaded_at", "pos_order_id", "pos_customer_id", "pos_product_id",
         "pos_quantity", "pos_unit_price", "pos_order_status", "pos_region",
-        "pos_created_at", "pos_updated_at", F.explode("body").alias("fields"),
+        "pos_created_at", "pos_updated_at", F.explode(records).alias("fields"),
     )
 
 
@@ -69,7 +75,10 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
 def upload_ingest(objects: DataFrame, store: TableStore) -> DataFrame:
     """Handle every pending upload once; returns the upload staging table."""
     store.create_if_absent(UPLOAD_STAGING, CANONICAL)
-    checked = checked_files(pending_uploads(objects, read_ledger(store)))
+    # Four outputs read the decided files; keep them so each file is parsed once.
+    checked = checked_files(pending_uploads(objects, read_ledger(store))).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     store.append(
         upload_staging_rows(checked), UPLOAD_STAGING,
         partition_by=LAYOUT_PARTITION, sort_within=LAYOUT_CLUSTER,
@@ -81,6 +90,7 @@ def upload_ingest(objects: DataFrame, store: TableStore) -> DataFrame:
         F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
     store.append(ledger_rows, UPLOAD_LEDGER)
+    checked.unpersist()
     return read_upload_staging(store)
 
 

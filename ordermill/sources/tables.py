@@ -23,6 +23,11 @@ class RawTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """A glob naming the table, which the streaming file source accepts
+        whether the table is one file or a folder of files."""
+        return f"{self.folder}/{name}.parque[t]"
+
     def _read(self, name, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 

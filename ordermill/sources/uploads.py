@@ -78,9 +78,9 @@ def csv_header_scan(files: DataFrame) -> DataFrame:
     Names are the file's own header; a repeated name keeps its later field,
     a short record lacks the names it has no field for, fields beyond the
     header are ignored, and an empty field maps to NULL.  Undecodable and
-    empty files give no rows.
+    empty files have no records, so they give no rows.
     """
-    parsed = parse_files(files).filter(F.col("text").isNotNull())
+    parsed = parse_files(files)
     exploded = parsed.select(
         *FILE_KEY, "header", F.posexplode("body").alias("pos", "fields")
     )

@@ -34,7 +34,7 @@ def unquote(raw: Column) -> Column:
     """Remove surrounding quotes and undouble inner quotes of a quoted field."""
     return F.when(
         raw.startswith('"'),
-        F.replace(F.regexp_extract(raw, '^"(.*)"$', 1), F.lit('""'), F.lit('"')),
+        F.replace(F.regexp_extract(raw, '(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"')),
     ).otherwise(raw)
 
 

@@ -15,28 +15,38 @@ from pyspark.sql import functions as F
 from ordermill.functions import json_fields as J
 from ordermill.functions.text import decode_utf8, strip_whitespace
 from ordermill.functions.timestamps import ISO_DATE_TIME, STREAM_EVENT_TIME, parse_instant
+from ordermill.operators.select import rows_where
 from ordermill.schema import EVENT_REQUIRED_KEYS, STATUSES
 from ordermill.sources.events import distinct_messages
 
 
-def _parse_columns(text: Column) -> dict[str, Column]:
-    doc = F.try_parse_json(text)
+def _parse_checks(doc: Column, text: Column) -> dict[str, Column]:
+    """Parse-stage reason and missing keys of a parsed ``doc`` (a column, parsed once).
+
+    Valid JSON is an object exactly when its text opens with a brace, which
+    is cheaper to test than the parsed value's type.
+    """
     missing = F.array_compact(F.array(*[
         F.when(J.field(doc, k).isNull(), F.lit(k)) for k in sorted(EVENT_REQUIRED_KEYS)
     ]))
     reason = (
         F.when(text.isNull(), F.lit("invalid_utf8"))
         .when(doc.isNull(), F.lit("invalid_json"))
-        .when(~J.is_object(doc), F.lit("not_object"))
+        .when(~text.rlike("^[ \\t\\n\\r]*\\{"), F.lit("not_object"))
         .when(F.size(missing) > 0, F.lit("missing_keys"))
     )
-    return {"doc": doc, "parse_reason": reason, "missing_keys": F.when(reason == "missing_keys", missing)}
+    return {"parse_reason": reason, "missing_keys": F.when(reason == "missing_keys", missing)}
 
 
 def with_parse(messages: DataFrame) -> DataFrame:
-    """Add ``doc`` (the payload as VARIANT), ``parse_reason`` and ``missing_keys``."""
-    cols = _parse_columns(decode_utf8(F.col("payload")))
-    return messages.withColumns(cols)
+    """Add ``doc`` (the payload as VARIANT), ``parse_reason`` and ``missing_keys``.
+
+    The payload is decoded and parsed in its own step so that every later
+    field lookup reads the parsed value instead of parsing again.
+    """
+    text = decode_utf8(F.col("payload"))
+    parsed = messages.withColumn("_text", text).withColumn("doc", F.try_parse_json(F.col("_text")))
+    return parsed.withColumns(_parse_checks(F.col("doc"), F.col("_text"))).drop("_text")
 
 
 def event_parse(messages: DataFrame) -> DataFrame:
@@ -104,27 +114,31 @@ def event_rejects(messages: DataFrame) -> DataFrame:
     return distinct_messages(rejected.select("message_id", "payload", "reject_reason"))
 
 
-def preflight_reason(line: Column) -> Column:
-    """First failed pre-publish rule of one log line, or NULL."""
-    cols = _parse_columns(line)
-    doc = cols["doc"]
-    quantity = J.whole_quantity(J.field(doc, "quantity"))
-    status = J.string_value(J.field(doc, "order_status"))
-    stamp = parse_instant(J.string_value(J.field(doc, "event_timestamp")), ISO_DATE_TIME)
-    return F.coalesce(
-        cols["parse_reason"],
-        F.when(quantity.isNull() | (quantity <= 0), F.lit("bad_quantity")),
-        F.when(status.isNull() | ~status.isin(*STATUSES), F.lit("bad_status")),
-        F.when(stamp.isNull(), F.lit("bad_timestamp")),
-    )
+def with_preflight_reason(lines: DataFrame) -> DataFrame:
+    """Add the first failed pre-publish rule of each log ``line`` as ``reject_reason``."""
+    parsed = lines.withColumn("doc", F.try_parse_json(F.col("line")))
+    checks = _parse_checks(F.col("doc"), F.col("line"))
+    doc = F.col("doc")
+    staged = parsed.withColumns({
+        "_parse_reason": checks["parse_reason"],
+        "_quantity": J.whole_quantity(J.field(doc, "quantity")),
+        "_status": J.string_value(J.field(doc, "order_status")),
+        "_stamp": parse_instant(J.string_value(J.field(doc, "event_timestamp")), ISO_DATE_TIME),
+    })
+    return staged.withColumn("reject_reason", F.coalesce(
+        F.col("_parse_reason"),
+        F.when(F.col("_quantity").isNull() | (F.col("_quantity") <= 0), F.lit("bad_quantity")),
+        F.when(F.col("_status").isNull() | ~F.col("_status").isin(*STATUSES), F.lit("bad_status")),
+        F.when(F.col("_stamp").isNull(), F.lit("bad_timestamp")),
+    ))
 
 
 def event_preflight(messages: DataFrame) -> DataFrame:
     """One verdict per non-blank log line: ok, or the first failed rule (prices unchecked)."""
     line = strip_whitespace(decode_utf8(F.col("payload")))
     lines = messages.select("message_id", line.alias("line"))
-    lines = lines.filter(F.col("line").isNull() | (F.col("line") != ""))
-    reason = preflight_reason(F.col("line"))
-    return distinct_messages(lines.select(
-        "message_id", reason.isNull().alias("ok"), reason.alias("reject_reason")
+    lines = rows_where(lines, F.col("line").isNull() | (F.col("line") != ""), ["message_id", "line"])
+    judged = with_preflight_reason(lines)
+    return distinct_messages(judged.select(
+        "message_id", F.col("reject_reason").isNull().alias("ok"), "reject_reason"
     ))

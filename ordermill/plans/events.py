@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.enrich import event_enrich
 from ordermill.operators.event_rules import validated_messages
+from ordermill.operators.select import rows_where
 from ordermill.plans.layout import EVENT_REJECTS, STREAM_STAGING
 from ordermill.schema import CANONICAL
 from ordermill.sinks.tables import TableStore
@@ -15,18 +16,28 @@ from ordermill.sources.events import distinct_messages
 REJECTS_COLUMNS = ("message_id", "payload", "reject_reason")
 
 
+def accepted_rows(messages: DataFrame) -> DataFrame:
+    """Canonical rows of accepted messages with their message_id (redeliveries not yet removed)."""
+    validated = validated_messages(messages)
+    shaped = event_enrich(validated, keep=("message_id", "reject_reason"))
+    columns = ["message_id", *[c for c in shaped.columns if c not in ("message_id", "reject_reason")]]
+    return rows_where(shaped, F.col("reject_reason").isNull(), columns)
+
+
+def rejected_rows(messages: DataFrame) -> DataFrame:
+    """Rejected messages with payload and reason (redeliveries not yet removed)."""
+    validated = validated_messages(messages)
+    return rows_where(validated, F.col("reject_reason").isNotNull(), REJECTS_COLUMNS)
+
+
 def stream_staging_rows(messages: DataFrame) -> DataFrame:
     """Staging rows the stream ingest produces: one per distinct accepted message."""
-    validated = validated_messages(messages)
-    accepted = validated.filter(F.col("reject_reason").isNull())
-    keyed = event_enrich(accepted, keep=("message_id",))
-    return distinct_messages(keyed).drop("message_id")
+    return distinct_messages(accepted_rows(messages)).drop("message_id")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    validated = validated_messages(messages)
-    rejected = validated.filter(F.col("reject_reason").isNotNull()).select(*REJECTS_COLUMNS)
-    return distinct_messages(rejected)
+    """Rejected messages, each message_id once."""
+    return distinct_messages(rejected_rows(messages))
 
 
 def event_backfill(messages: DataFrame, store: TableStore) -> DataFrame:

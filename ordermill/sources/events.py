@@ -47,6 +47,8 @@ def event_log_scan(messages: DataFrame) -> DataFrame:
     Each distinct message is one line.  A payload that is not UTF-8 keeps
     its row with a NULL line, so the screen can report it.
     """
-    line = strip_whitespace(decode_utf8(F.col("payload")))
-    lines = messages.select("message_id", line.alias("line"))
-    return distinct_messages(lines.filter(F.col("line").isNull() | (F.col("line") != "")))
+    from ordermill.operators.select import rows_where
+
+    lines = messages.select("message_id", strip_whitespace(decode_utf8(F.col("payload"))).alias("line"))
+    kept = rows_where(lines, F.col("line").isNull() | (F.col("line") != ""), ["message_id", "line"])
+    return distinct_messages(kept)

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.dedup import latest_per_key
-from ordermill.operators.enrich import event_enrich, lookup_rows
-from ordermill.operators.event_rules import validated_messages
+from ordermill.operators.enrich import lookup_rows
 from ordermill.plans import layout as L
-from ordermill.plans.events import REJECTS_COLUMNS
+from ordermill.plans.events import accepted_rows, rejected_rows
 from ordermill.schema import CANONICAL
 from ordermill.sinks.tables import TableStore
 
@@ -41,16 +40,12 @@ class Trigger:
 
 def accepted_stream(messages: DataFrame) -> DataFrame:
     """Canonical rows of accepted messages, each message_id once."""
-    validated = validated_messages(messages)
-    accepted = validated.filter(F.col("reject_reason").isNull())
-    return event_enrich(accepted, keep=("message_id",)).dropDuplicates(["message_id"]).drop("message_id")
+    return accepted_rows(messages).dropDuplicates(["message_id"]).drop("message_id")
 
 
 def rejected_stream(messages: DataFrame) -> DataFrame:
     """Rejected messages with payload and reason, each message_id once."""
-    validated = validated_messages(messages)
-    rejected = validated.filter(F.col("reject_reason").isNotNull()).select(*REJECTS_COLUMNS)
-    return rejected.dropDuplicates(["message_id"])
+    return rejected_rows(messages).dropDuplicates(["message_id"])
 
 
 def _file_sink(df, store: TableStore, table: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:

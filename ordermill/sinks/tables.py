@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SNAPSHOT_PREFIX = "_snapshot_"
@@ -96,11 +95,10 @@ class TableStore:
 
 def _write(df, target, mode, partition_by, sort_within):
     if partition_by:
-        # Range-partition on the layout keys plus a row hash: each task gets a
-        # contiguous, similar-sized slice, so a hot date spreads over several
-        # tasks instead of landing whole in one.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        df = df.repartitionByRange(*partition_by, *sort_within, spread)
+        # Rebalance on the layout keys: rows of one date meet in one task, and
+        # adaptive execution splits a date that is too large for one task, so
+        # a hot date never lands whole on one writer and small dates share.
+        df = df.hint("rebalance", *partition_by)
     if partition_by or sort_within:
         df = df.sortWithinPartitions(*partition_by, *sort_within)
     writer = df.write.mode(mode)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +41,25 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return distinct_messages(rejected_rows(messages))
 
 
+def validated_slim(messages: DataFrame) -> DataFrame:
+    """One row per message: id, reason, canonical columns, and the payload only when rejected."""
+    validated = validated_messages(messages)
+    shaped = event_enrich(validated, keep=("message_id", "reject_reason", "payload"))
+    return shaped.withColumn(
+        "payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
+    )
+
+
 def event_backfill(messages: DataFrame, store: TableStore) -> DataFrame:
-    """Append the whole message table's staging rows and rejects; returns the staging table."""
-    store.append(stream_staging_rows(messages), STREAM_STAGING)
-    store.append(rejected_messages(messages), EVENT_REJECTS)
+    """Append the whole message table's staging rows and rejects; returns the staging table.
+
+    Messages are parsed and validated once: the slim validated rows are kept
+    on the executors for the two writes and released afterwards.
+    """
+    kept = validated_slim(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = rows_where(kept, F.col("reject_reason").isNull(), ["message_id", *CANONICAL.fieldNames()])
+    store.append(distinct_messages(staged).drop("message_id"), STREAM_STAGING)
+    rejects = rows_where(kept, F.col("reject_reason").isNotNull(), REJECTS_COLUMNS)
+    store.append(distinct_messages(rejects), EVENT_REJECTS)
+    kept.unpersist()
     return store.read(STREAM_STAGING, CANONICAL)

@@ -9,9 +9,16 @@ from ordermill import schema as S
 from ordermill.functions.text import decode_utf8, strip_whitespace
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message_id once: a redelivery repeats the whole row and adds nothing."""
-    return messages.dropDuplicates(["message_id"])
+def distinct_messages(rows: DataFrame) -> DataFrame:
+    """Each message_id once: a redelivery repeats the whole row and adds nothing.
+
+    ``rows`` carry message_id and are derived from the message row alone, so
+    rows with equal message_id are equal throughout and removing repeated
+    rows is enough.  That is a hash aggregation on the whole row, combined
+    map-side, instead of the sort-based ``first()`` aggregation that
+    ``dropDuplicates`` plans for wide rows.
+    """
+    return rows.distinct()
 
 
 def message_stream(

@@ -20,8 +20,12 @@ FILE_KEY = ("object_name", "generation")
 
 
 def upload_versions(objects: DataFrame) -> DataFrame:
-    """Each written (object_name, generation) once; repeated notifications are copies."""
-    return objects.dropDuplicates(list(FILE_KEY))
+    """Each written (object_name, generation) once.
+
+    Repeated notifications of one version are whole-row copies, so removing
+    repeated rows (a hash aggregation combined map-side) is enough.
+    """
+    return objects.distinct()
 
 
 def in_upload_folder(objects: DataFrame) -> DataFrame:

@@ -36,3 +36,18 @@ def test_odd_tables_match_sql(spark, odd_dir, name):
     got = spark_bag(getattr(jobs, name)(spark, odd_dir))
     want = duck_bag(duck(odd_dir), getattr(job_sql, name.upper()))
     assert got == want, diff(got, want)
+
+
+def test_backfill_writes_the_same_rejects(spark, small_dir):
+    import os
+    import tempfile
+
+    from ordermill.plans.events import event_backfill
+    from ordermill.plans.layout import EVENT_REJECTS
+    from ordermill.sinks.tables import TableStore
+    from ordermill.sources.tables import RawTables
+
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store"))
+    event_backfill(RawTables(spark, small_dir).order_events(), store)
+    got = spark_bag(store.read(EVENT_REJECTS).select("message_id", "payload", "reject_reason"))
+    assert got == duck_bag(duck(small_dir), job_sql.EVENT_REJECTS)

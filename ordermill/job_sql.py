@@ -328,6 +328,22 @@ FROM (
 )
 """
 
+CSV_HEADER_SCAN = f"""
+SELECT object_name, generation, record_no,
+       map_from_entries(list_transform(
+         list_filter(
+           list_transform(header, lambda n, i: {{'k': n, 'v': nullif({_unquote("flds[i]")}, ''), 'i': i}}),
+           lambda e: e.i <= len(flds) AND NOT list_contains(header[e.i + 1:], e.k)),
+         lambda e: {{'key': e.k, 'value': e.v}})) AS fields
+FROM (
+  SELECT *, {_fields("rec")} AS flds FROM (
+    SELECT object_name, generation, header, unnest(body) AS rec,
+           CAST(generate_subscripts(body, 1) + 1 AS INTEGER) AS record_no
+    FROM ({UPLOAD_FILES})
+  )
+)
+"""
+
 CSV_FILE_VERDICT = f"""
 SELECT f.object_name, f.generation,
        f.header_reason IS NULL AND b.record_no IS NULL AS accepted,

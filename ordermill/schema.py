@@ -58,7 +58,7 @@ PRODUCT_CATALOG = T.StructType([
 ])
 
 # The canonical order row shared by the three staging tables, the curated
-# orders and the fact table.  Column order is part of the contract.
+# orders and the fact table.  Column order is fixed: every producer emits it.
 PRICE = T.DecimalType(18, 6)
 MONEY = T.DecimalType(18, 2)
 CANONICAL = T.StructType([

@@ -12,7 +12,7 @@ JOBS = [
     "event_rejects", "event_reject_summary", "event_preflight", "preflight_summary", "event_backfill",
     "stream_ingest", "stream_append", "stream_dual_write", "stream_restart", "stream_reject_counts",
     "stream_staging_counts", "late_event_report", "lookup_rows", "lookup_upsert", "lookup_collisions",
-    "upload_discovery", "csv_header_check", "csv_row_validate", "csv_file_verdict",
+    "upload_discovery", "csv_header_scan", "csv_header_check", "csv_row_validate", "csv_file_verdict",
     "file_verdict_summary", "upload_enrich", "upload_ingest", "upload_rerun", "upload_ledger",
     "upload_append", "file_quarantine", "partitioned_layout",
     "union_staging", "orders_enriched", "exclude_cancelled", "fact_orders", "daily_sales_by_region",

@@ -34,16 +34,18 @@ def in_upload_folder(objects: DataFrame) -> DataFrame:
 
 
 def pending_uploads(objects: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """File versions under raw/uploads/ not yet recorded in ``ledger``.
+    """File versions under raw/uploads/ not yet recorded in ``ledger``, each once.
 
     The anti join is left to the planner: adaptive execution broadcasts the
     ledger only when its measured size is under the broadcast threshold and
-    otherwise shuffles both sides on the file key.
+    otherwise shuffles both sides on the file key.  Repeated notifications
+    are dropped afterwards by that same key, so a shuffled join and the
+    de-duplication share one exchange and file contents move once.
     """
-    pending = upload_versions(in_upload_folder(objects))
+    pending = in_upload_folder(objects)
     if ledger is not None:
         pending = pending.join(ledger.select(*FILE_KEY), list(FILE_KEY), "left_anti")
-    return pending
+    return pending.dropDuplicates(list(FILE_KEY))
 
 
 def parse_files(files: DataFrame) -> DataFrame:

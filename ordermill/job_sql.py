@@ -533,3 +533,20 @@ UPLOAD_ENRICH = UPLOAD_STAGING
 UPLOAD_INGEST = UPLOAD_STAGING
 UPLOAD_RERUN = UPLOAD_STAGING
 ORDERS_ENRICHED_MERGE = ORDERS_ENRICHED
+
+UPLOAD_PARTNER_QUALITY = f"""
+SELECT nullif(regexp_extract(v.object_name, '^raw/uploads/([^/]+)/', 1), '') AS partner,
+       CAST(date_trunc('month', p.uploaded_at AT TIME ZONE 'UTC') AS DATE) AS upload_month,
+       count(*) AS files, count(*) FILTER (WHERE v.accepted) AS accepted_files,
+       count(*) FILTER (WHERE NOT v.accepted) AS rejected_files,
+       CAST(coalesce(sum(v.row_count), 0) AS BIGINT) AS rows_loaded
+FROM ({CSV_FILE_VERDICT}) v JOIN ({UPLOAD_PENDING}) p USING (object_name, generation)
+GROUP BY ALL
+"""
+
+SNAPSHOT_DRIFT = f"""
+SELECT s.order_id, s.order_status AS snapshot_status, c.order_status AS curated_status,
+       s.order_total AS snapshot_total, c.order_total AS curated_total, c.source AS curated_source
+FROM ({BATCH_STAGING}) s JOIN ({ORDERS_ENRICHED}) c USING (order_id)
+WHERE s.order_status IS DISTINCT FROM c.order_status OR s.order_total IS DISTINCT FROM c.order_total
+"""

@@ -426,3 +426,16 @@ def ingest_balance(spark: SparkSession, folder: str) -> DataFrame:
         raw.upload_objects(),
         C.csv_file_verdict(C.checked_files(U.pending_uploads(raw.upload_objects(), None))),
     )
+
+
+def upload_partner_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and rejected upload files and loaded rows per partner folder and month."""
+    objects = _raw(spark, folder).upload_objects()
+    verdicts = C.csv_file_verdict(C.checked_files(U.pending_uploads(objects, None)))
+    return A.upload_partner_quality(objects, verdicts)
+
+
+def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose latest snapshot version disagrees with the curated row in status or total."""
+    store, curated = _curated(spark, folder, "snapshot-drift")
+    return A.snapshot_drift(store.read(L.BATCH_STAGING, CANONICAL), curated)

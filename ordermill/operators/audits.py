@@ -154,3 +154,48 @@ def ingest_balance(
         "route", "inputs", "accepted", "rejected",
         F.when(F.col("route") == "batch", batch_superseded).otherwise(F.col("superseded")).alias("superseded"),
     )
+
+
+def upload_partner_quality(objects: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Upload files and loaded rows per partner folder and upload month.
+
+    The partner is the first folder below raw/uploads/ (NULL for files placed
+    directly in it); the month is the UTC month of the version's upload.
+    Verdicts are one row per file version, so the join meets one row per
+    file on each side.
+    """
+    from ordermill.sources.uploads import FILE_KEY
+
+    partner = F.nullif(F.regexp_extract("object_name", "^raw/uploads/([^/]+)/", 1), F.lit(""))
+    month = F.trunc(utc_date(F.col("uploaded_at")), "month")
+    versions = objects.select(*FILE_KEY, "uploaded_at").dropDuplicates(list(FILE_KEY))
+    judged = verdicts.join(versions, list(FILE_KEY), "inner")
+    return judged.groupBy(partner.alias("partner"), month.alias("upload_month")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("accepted")).alias("accepted_files"),
+        F.count_if(~F.col("accepted")).alias("rejected_files"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+    )
+
+
+def snapshot_drift(batch_rows: DataFrame, curated: DataFrame) -> DataFrame:
+    """Orders whose latest valid snapshot version disagrees with the curated row.
+
+    A disagreement in status or total means another route's later version won
+    the order; a large count points at a stale snapshot or a lagging stream.
+    Both sides hold one row per order_id, so the join is one-to-one.
+    """
+    snap = batch_rows.select(
+        "order_id", F.col("order_status").alias("snapshot_status"), F.col("order_total").alias("snapshot_total")
+    )
+    cur = curated.select(
+        "order_id", F.col("order_status").alias("curated_status"),
+        F.col("order_total").alias("curated_total"), F.col("source").alias("curated_source"),
+    )
+    joined = snap.join(cur, "order_id", "inner")
+    differs = ~F.col("snapshot_status").eqNullSafe(F.col("curated_status")) | ~F.col(
+        "snapshot_total"
+    ).eqNullSafe(F.col("curated_total"))
+    return joined.filter(differs).select(
+        "order_id", "snapshot_status", "curated_status", "snapshot_total", "curated_total", "curated_source"
+    )

@@ -19,7 +19,7 @@ JOBS = [
     "agg_daily_sales", "product_revenue", "top_products_by_revenue", "customer_lifetime_value",
     "dim_customer", "dim_product", "category_revenue", "source_row_counts", "refresh_models",
     "orders_enriched_merge", "curated_key_audit", "curated_source_mix", "revenue_reconciliation",
-    "ingest_balance",
+    "ingest_balance", "upload_partner_quality", "snapshot_drift",
 ]
 
 

@@ -35,8 +35,9 @@ from ordermill.plans.refresh import (
 )
 from ordermill.plans.uploads import (
     LEDGER_SCHEMA,
-    read_quarantine,
+    read_quarantine_log,
     read_upload_staging,
+    read_verdicts,
     upload_ingest as _upload_ingest,
     upload_staging_rows,
 )
@@ -291,19 +292,19 @@ def upload_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_ledger(spark: SparkSession, folder: str) -> DataFrame:
     store = _run_upload_ingest(spark, folder, "upload-ledger")
-    return store.read(L.UPLOAD_LEDGER, LEDGER_SCHEMA)
+    return store.read(L.UPLOAD_LEDGER, LEDGER_SCHEMA).drop("run_id")
 
 
 def upload_append(spark: SparkSession, folder: str) -> DataFrame:
     """Rows appended per accepted file, from the run's verdict log."""
     store = _run_upload_ingest(spark, folder, "upload-append")
-    verdicts = store.read(L.UPLOAD_VERDICTS)
+    verdicts = read_verdicts(store)
     return verdicts.filter("accepted").select("object_name", "generation", "row_count")
 
 
 def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     store = _run_upload_ingest(spark, folder, "file-quarantine")
-    return store.read(L.QUARANTINE).select("object_name", "generation", "quarantine_path", "reject_reason")
+    return read_quarantine_log(store).select("object_name", "generation", "quarantine_path", "reject_reason")
 
 
 def partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +323,7 @@ def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return M.source_row_counts(
         store.read(L.BATCH_STAGING, CANONICAL),
         store.read(L.STREAM_STAGING, CANONICAL),
-        store.read(L.UPLOAD_STAGING, CANONICAL),
+        read_upload_staging(store),
     )
 
 

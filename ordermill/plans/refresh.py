@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import models as M
 from ordermill.operators.dedup import CURATED_VERSION_ORDER, latest_per_key
 from ordermill.plans import layout as L
+from ordermill.plans.uploads import read_upload_staging
 from ordermill.schema import CANONICAL
 from ordermill.sinks.tables import TableStore
 
@@ -24,7 +25,7 @@ def staged_orders(store: TableStore) -> DataFrame:
     return M.union_staging(
         store.read(L.BATCH_STAGING, CANONICAL),
         store.read(L.STREAM_STAGING, CANONICAL),
-        store.read(L.UPLOAD_STAGING, CANONICAL),
+        read_upload_staging(store),
     )
 
 

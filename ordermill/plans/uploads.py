@@ -1,14 +1,22 @@
 """Upload route: every pending file is accepted whole or rejected whole.
 
 One run reads the ledger, decides each pending (object_name, generation)
-inside its own row, then commits in a fixed order: staging rows of accepted
-files, the quarantine copies and log of rejected ones, the verdict log, and
-last the ledger.  Files already in the ledger are never looked at again, so
-a rerun adds nothing, while a new generation of a known path loads anew.
+inside its own row, then writes, all tagged with the run's id: the staging
+rows of accepted files into the run's own folder of the staging table
+(``run_id=<id>/order_date=<date>/``), the
+quarantine copies and log of rejected files, the verdict log, and last the
+ledger.  The ledger append is the commit: readers take staging rows,
+verdicts and quarantine entries only of runs the ledger names, so a run that
+dies half-way leaves nothing visible and its files stay pending.  Files in
+the ledger are never looked at again, so a rerun adds nothing, while a new
+generation of a known path loads anew.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +36,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("size_bytes", T.LongType()),
     T.StructField("uploaded_at", T.TimestampType()),
     T.StructField("outcome", T.StringType()),
+    T.StructField("run_id", T.StringType()),
 ])
 
 # The upload staging table is laid out by order date and clustered by these.
@@ -72,33 +81,77 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
     )
 
 
-def upload_ingest(objects: DataFrame, store: TableStore) -> DataFrame:
+def new_run_id() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _run_folder(run_id: str) -> str:
+    return f"{UPLOAD_STAGING}/run_id={run_id}"
+
+
+def upload_ingest(objects: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Handle every pending upload once; returns the upload staging table."""
-    store.create_if_absent(UPLOAD_STAGING, CANONICAL)
+    run_id = run_id or new_run_id()
+    tag = F.lit(run_id).alias("run_id")
     # Four outputs read the decided files; keep them so each file is parsed once.
     checked = checked_files(pending_uploads(objects, read_ledger(store))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     store.append(
-        upload_staging_rows(checked), UPLOAD_STAGING,
+        upload_staging_rows(checked), _run_folder(run_id),
         partition_by=LAYOUT_PARTITION, sort_within=LAYOUT_CLUSTER,
     )
-    store.append(quarantine_rows(checked), QUARANTINE)
-    store.append(csv_file_verdict(checked), UPLOAD_VERDICTS)
+    store.append(quarantine_rows(checked).select("*", tag), QUARANTINE)
+    store.append(csv_file_verdict(checked).select("*", tag), UPLOAD_VERDICTS)
     ledger_rows = checked.select(
         *FILE_KEY, "size_bytes", "uploaded_at",
         F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        tag,
     )
     store.append(ledger_rows, UPLOAD_LEDGER)
     checked.unpersist()
     return read_upload_staging(store)
 
 
+def committed_runs(store: TableStore) -> list[str]:
+    """Ids of committed runs that loaded rows (one per run, a short list).
+
+    Runs are committed when the ledger names them; a run whose files were all
+    rejected or empty wrote no staging rows and is left out.
+    """
+    if read_ledger(store) is None:
+        return []
+    loaded = read_verdicts(store, keep_run=True).filter(F.col("row_count") > 0)
+    return sorted(r.run_id for r in loaded.select("run_id").distinct().collect())
+
+
 def read_upload_staging(store: TableStore) -> DataFrame:
-    return store.read(UPLOAD_STAGING, CANONICAL).select(*[f.name for f in CANONICAL.fields])
+    """The upload staging table: rows of committed runs, partitioned by order_date."""
+    paths = [store.path(_run_folder(r)) for r in committed_runs(store)]
+    if not paths:
+        return store.spark.createDataFrame([], CANONICAL)
+    schema = T.StructType([*CANONICAL.fields, T.StructField("run_id", T.StringType())])
+    rows = store.spark.read.schema(schema).option("basePath", store.path(UPLOAD_STAGING)).parquet(*paths)
+    return rows.select(*[f.name for f in CANONICAL.fields])
+
+
+def _committed(store: TableStore, table: str, keep_run: bool = False) -> DataFrame:
+    log = store.read(table)
+    runs = read_ledger(store).select("run_id").distinct()
+    kept = log.join(runs, "run_id", "left_semi")
+    return kept if keep_run else kept.drop("run_id")
+
+
+def read_verdicts(store: TableStore, keep_run: bool = False) -> DataFrame:
+    """Verdicts of committed runs, one row per handled file version."""
+    return _committed(store, UPLOAD_VERDICTS, keep_run)
+
+
+def read_quarantine_log(store: TableStore) -> DataFrame:
+    """Rejections of committed runs with quarantine path, reason and bytes."""
+    return _committed(store, QUARANTINE)
 
 
 def read_quarantine(store: TableStore) -> DataFrame:
     """The rejected folder: per quarantine path, the newest rejected generation."""
-    log = store.read(QUARANTINE)
-    return latest_per_key(log, "quarantine_path", ("generation", "object_name"))
+    return latest_per_key(read_quarantine_log(store), "quarantine_path", ("generation", "object_name"))

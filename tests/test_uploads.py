@@ -7,6 +7,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ordermill.operators import csv_rules as C
 from ordermill.plans.uploads import upload_ingest, upload_staging_rows
 from ordermill.schema import UPLOAD_OBJECTS
@@ -144,3 +146,20 @@ def test_rerun_adds_nothing_and_a_new_generation_loads_again(spark):
     ]
     quarantine = store.read("ops/upload_quarantine").collect()
     assert [(q.quarantine_path, q.reject_reason) for q in quarantine] == [("raw/rejected/p/bad.csv", "nonpositive_quantity")]
+
+
+def test_a_run_that_dies_before_the_ledger_leaves_nothing_visible(spark):
+    from ordermill.operators.csv_rules import checked_files as decide
+    from ordermill.plans import uploads as P
+
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store"))
+    files = objects(spark, [("raw/uploads/p/a.csv", 1, (HEADER + "\n" + row() + "\n" + row("O2") + "\n").encode())])
+    # A crashed run: its staging rows and verdicts were written, its ledger rows never were.
+    dead = "00000000000000000001-deadbeef"
+    checked = decide(U.pending_uploads(files, None))
+    store.append(P.upload_staging_rows(checked), f"{P.UPLOAD_STAGING}/run_id={dead}")
+    store.append(C.csv_file_verdict(checked).select("*", F.lit(dead).alias("run_id")), P.UPLOAD_VERDICTS)
+    assert P.read_upload_staging(store).count() == 0
+    assert upload_ingest(files, store).count() == 2
+    assert P.read_verdicts(store).count() == 1
+    assert upload_ingest(files, store).count() == 2

@@ -27,10 +27,6 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_object(doc: Column) -> Column:
-    return kind(doc).startswith("OBJECT")
-
-
 def text(value: Column) -> Column:
     """A JSON scalar as text (numbers are rendered); NULL for JSON null."""
     return F.try_variant_get(value, "$", "string")

@@ -9,7 +9,7 @@ from ordermill.functions import json_fields as J
 from ordermill.functions.money import cents_text, order_total
 from ordermill.functions.timestamps import utc_date, written_date
 from ordermill.operators.csv_rules import record_texts, typed_record
-from ordermill.schema import CANONICAL, LOOKUP_CELLS, PRICE, conform
+from ordermill.schema import CANONICAL, LOOKUP_CELLS, PRICE
 
 
 def _canonical(cols: dict[str, Column]) -> list[Column]:
@@ -112,7 +112,3 @@ def lookup_rows(staged: DataFrame, keep_ordering: bool = False) -> DataFrame:
     return staged.filter(F.col("customer_id").isNotNull()).select(
         key.alias("row_key"), cells.alias("order"), *extra
     )
-
-
-def as_canonical(df: DataFrame) -> DataFrame:
-    return conform(df, CANONICAL)

@@ -9,6 +9,7 @@ resulting DataFrame (read back from storage when the job writes a table).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,20 @@ def _store(spark, label) -> TableStore:
 
 
 def _staged_store(spark, folder, label) -> TableStore:
-    """A fresh store holding the three staging tables of the raw tables."""
+    """A fresh store holding the three staging tables of the raw tables.
+
+    The three routes are independent, so their jobs are submitted together
+    and share the cluster instead of waiting on each other.
+    """
     raw, store = _raw(spark, folder), _store(spark, label)
-    _batch_ingest(raw.order_snapshot(), store)
-    _event_backfill(raw.order_events(), store)
-    _upload_ingest(raw.upload_objects(), store)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        runs = [
+            pool.submit(_batch_ingest, raw.order_snapshot(), store),
+            pool.submit(_event_backfill, raw.order_events(), store),
+            pool.submit(_upload_ingest, raw.upload_objects(), store),
+        ]
+        for run in runs:
+            run.result()
     return store
 
 

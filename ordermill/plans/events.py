@@ -17,9 +17,28 @@ from ordermill.sources.events import distinct_messages
 REJECTS_COLUMNS = ("message_id", "payload", "reject_reason")
 
 
-def accepted_rows(messages: DataFrame) -> DataFrame:
-    """Canonical rows of accepted messages with their message_id (redeliveries not yet removed)."""
+def fail_on_reject(validated: DataFrame) -> DataFrame:
+    """Make the first rejected message stop the job with its id and reason.
+
+    The default is to set bad messages aside with a reason; this is the
+    strict alternative for feeds that must never carry a bad message.
+    """
+    problem = F.concat(
+        F.lit("rejected message "), F.col("message_id").cast("string"), F.lit(": "), F.col("reject_reason")
+    )
+    return validated.withColumn(
+        "reject_reason", F.when(F.col("reject_reason").isNotNull(), F.raise_error(problem))
+    )
+
+
+def accepted_rows(messages: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Canonical rows of accepted messages with their message_id (redeliveries not yet removed).
+
+    ``on_error="fail"`` stops the job at the first bad message instead.
+    """
     validated = validated_messages(messages)
+    if on_error == "fail":
+        validated = fail_on_reject(validated)
     shaped = event_enrich(validated, keep=("message_id", "reject_reason"))
     columns = ["message_id", *[c for c in shaped.columns if c not in ("message_id", "reject_reason")]]
     return rows_where(shaped, F.col("reject_reason").isNull(), columns)
@@ -31,9 +50,9 @@ def rejected_rows(messages: DataFrame) -> DataFrame:
     return rows_where(validated, F.col("reject_reason").isNotNull(), REJECTS_COLUMNS)
 
 
-def stream_staging_rows(messages: DataFrame) -> DataFrame:
+def stream_staging_rows(messages: DataFrame, on_error: str = "reject") -> DataFrame:
     """Staging rows the stream ingest produces: one per distinct accepted message."""
-    return distinct_messages(accepted_rows(messages)).drop("message_id")
+    return distinct_messages(accepted_rows(messages, on_error)).drop("message_id")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

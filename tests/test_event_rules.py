@@ -118,3 +118,10 @@ def test_preflight_allows_any_offset_and_skips_blank_lines(spark):
 def test_log_scan_strips_white_space(spark):
     rows = event_log_scan(messages(spark, [b"  {\"a\": 1}\r\n", b"\t \n", b"\xff"])).orderBy("message_id").collect()
     assert [(r.message_id, r.line) for r in rows] == [(0, '{"a": 1}'), (2, None)]
+
+
+def test_strict_mode_stops_at_a_bad_message(spark):
+    good = stream_staging_rows(messages(spark, [payload()]), on_error="fail")
+    assert good.count() == 1
+    with pytest.raises(Exception, match="rejected message 1: bad_status"):
+        stream_staging_rows(messages(spark, [payload(), payload(order_status="placed")]), on_error="fail").collect()

@@ -48,3 +48,10 @@ def last_position(names: Column, name: str) -> Column:
     """1-based position of the last occurrence of ``name`` (0 if absent): a repeated header name binds its later field."""
     from_end = F.array_position(F.reverse(names), F.lit(name)).cast("int")
     return F.when(from_end > 0, F.size(names) - from_end + 1).otherwise(F.lit(0)).cast("int")
+
+
+def reached_position(header: Column, fields: Column, position: Column, name: str) -> Column:
+    """Where ``name`` binds in one record: its last header position if the record reaches it,
+    else the last earlier position the record reaches (0 if none)."""
+    reached = F.slice(header, 1, F.least(F.size(fields), F.size(header)))
+    return F.when(position <= F.size(fields), position).otherwise(last_position(reached, name))

@@ -296,7 +296,12 @@ FROM (SELECT *, list_filter([{", ".join(f"'{c}'" for c in _UPLOAD_COLUMNS)}], la
 
 
 def _value(c: str) -> str:
-    raw = f"CASE WHEN pos_{c} > 0 THEN flds[pos_{c}] END"
+    reached = "header[1:len(flds)]"
+    raw = (
+        f"CASE WHEN pos_{c} > 0 AND pos_{c} <= len(flds) THEN flds[pos_{c}] "
+        f"WHEN list_contains({reached}, '{c}') "
+        f"THEN flds[len({reached}) - list_position(list_reverse({reached}), '{c}') + 1] END"
+    )
     return f"nullif({_unquote(raw)}, '')"
 
 
@@ -319,7 +324,7 @@ FROM (
            {", ".join(f"{_value(c)} AS v_{c}" for c in _UPLOAD_COLUMNS)}
     FROM (
       SELECT *, {_fields("rec")} AS flds FROM (
-        SELECT object_name, generation, uploaded_at, {", ".join(f"pos_{c}" for c in _UPLOAD_COLUMNS)},
+        SELECT object_name, generation, uploaded_at, header, {", ".join(f"pos_{c}" for c in _UPLOAD_COLUMNS)},
                unnest(body) AS rec, CAST(generate_subscripts(body, 1) + 1 AS INTEGER) AS record_no
         FROM ({UPLOAD_HEADERS}) WHERE header_reason IS NULL
       )
@@ -333,7 +338,7 @@ SELECT object_name, generation, record_no,
        map_from_entries(list_transform(
          list_filter(
            list_transform(header, lambda n, i: {{'k': n, 'v': nullif({_unquote("flds[i]")}, ''), 'i': i}}),
-           lambda e: e.i <= len(flds) AND NOT list_contains(header[e.i + 1:], e.k)),
+           lambda e: e.i <= len(flds) AND NOT list_contains(header[e.i + 1:len(flds)], e.k)),
          lambda e: {{'key': e.k, 'value': e.v}})) AS fields
 FROM (
   SELECT *, {_fields("rec")} AS flds FROM (

@@ -56,7 +56,10 @@ def with_positions(parsed: DataFrame) -> DataFrame:
 def record_texts(fields: Column) -> Column:
     """struct of the text of each required column in one record (NULL when empty or absent)."""
     return F.struct(*[
-        csv_text.field_value(fields, F.col(f"pos_{c}")).alias(c) for c in UPLOAD_REQUIRED_COLUMNS
+        csv_text.field_value(
+            fields, csv_text.reached_position(F.col("header"), fields, F.col(f"pos_{c}"), c)
+        ).alias(c)
+        for c in UPLOAD_REQUIRED_COLUMNS
     ])
 
 

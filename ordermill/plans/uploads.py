@@ -61,7 +61,7 @@ def accepted_records(checked: DataFrame) -> DataFrame:
     """
     records = F.when(F.col("accepted"), F.col("body"))
     return checked.select(
-        *FILE_KEY, "uploaded_at", "pos_order_id", "pos_customer_id", "pos_product_id",
+        *FILE_KEY, "uploaded_at", "header", "pos_order_id", "pos_customer_id", "pos_product_id",
         "pos_quantity", "pos_unit_price", "pos_order_status", "pos_region",
         "pos_created_at", "pos_updated_at", F.explode(records).alias("fields"),
     )

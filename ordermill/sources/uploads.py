@@ -81,7 +81,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 def csv_header_scan(files: DataFrame) -> DataFrame:
     """One row per record after the header: its number (from 2) and a name -> text map.
 
-    Names are the file's own header; a repeated name keeps its later field,
+    Names are the file's own header; a repeated name keeps its later field
+    (the earlier one when the record is too short to reach the later),
     a short record lacks the names it has no field for, fields beyond the
     header are ignored, and an empty field maps to NULL.  Undecodable and
     empty files have no records, so they give no rows.
@@ -95,7 +96,8 @@ def csv_header_scan(files: DataFrame) -> DataFrame:
         return F.struct(name.alias("key"), csv_text.field_value(F.col("fields"), i + 1).alias("value"))
 
     def keep(e, i):
-        later = F.slice(F.col("header"), i + 2, F.greatest(F.size("header") - i - 1, F.lit(0)))
+        # A later name only wins if the record reaches it with a field.
+        later = F.slice(F.col("header"), i + 2, F.greatest(F.size("fields") - i - 1, F.lit(0)))
         return (i < F.size("fields")) & ~F.array_contains(later, e["key"])
 
     entries = F.filter(F.transform("header", entry), keep)

@@ -163,3 +163,16 @@ def test_a_run_that_dies_before_the_ledger_leaves_nothing_visible(spark):
     assert upload_ingest(files, store).count() == 2
     assert P.read_verdicts(store).count() == 1
     assert upload_ingest(files, store).count() == 2
+
+
+def test_a_short_record_binds_a_repeated_column_to_the_field_it_reaches(spark):
+    header = HEADER + ",quantity"
+    files = [
+        ("raw/uploads/r/short.csv", 1, (header + "\n" + row(qty="4") + "\n").encode()),
+        ("raw/uploads/r/full.csv", 1, (header + "\n" + row(qty="4") + ",x\n").encode()),
+    ]
+    got = verdicts(spark, files)
+    assert got["raw/uploads/r/short.csv"] == (True, None, None, 1)
+    assert got["raw/uploads/r/full.csv"] == (False, "bad_quantity", 2, None)
+    staged = upload_staging_rows(C.checked_files(objects(spark, files[:1]))).collect()
+    assert [r.quantity for r in staged] == [4]

@@ -226,7 +226,7 @@ def stream_dual_write(spark: SparkSession, folder: str) -> DataFrame:
 def stream_restart(spark: SparkSession, folder: str, stop_after_batches: int = 2) -> DataFrame:
     """Stop the ingest after a few micro-batches, restart on its checkpoint, let it finish."""
     store = _store(spark, "stream-restart")
-    landing = EV.land_messages(_raw(spark, folder).order_events(), f"{store.root}/landing", 8)
+    landing = EV.land_messages(_raw(spark, folder).order_events(), f"{store.root}/landing", 4)
     checkpoint = f"{store.root}/_checkpoints"
     first = S.stream_ingest(
         EV.message_stream(spark, landing, 1), store, checkpoint, S.Trigger(processing_time="0 seconds")

@@ -11,6 +11,7 @@ year-old event must still be kept, so the set of seen ids is unbounded state
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,7 @@ def _file_sink(df, store: TableStore, table: str, checkpoint: str, trigger: Trig
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .queryName(f"ordermill_{table.replace('/', '_')}")
+        .queryName(f"ordermill_{table.replace('/', '_')}_{uuid.uuid4().hex[:8]}")
     )
     return trigger.apply(writer).start(store.path(table))
 

@@ -92,14 +92,17 @@ def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_quality_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows with an order id, positive quantity and non-negative price."""
     return B.batch_quality_filter(_raw(spark, folder).order_snapshot())
 
 
 def dedup_latest_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest valid snapshot version of each order."""
     return _dedup(B.batch_quality_filter(_raw(spark, folder).order_snapshot()))
 
 
 def batch_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical batch rows from the latest valid snapshot versions."""
     valid = B.batch_quality_filter(_raw(spark, folder).order_snapshot())
     return _batch_enrich(_dedup(valid), F.lit(DEFAULT_RUN_TIME))
 
@@ -118,39 +121,48 @@ def snapshot_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each declared constraint of the source orders table."""
     return B.constraint_audit(_raw(spark, folder).order_snapshot())
 
 
 # -- stream route, batch form -------------------------------------------------
 def event_log_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log as stripped, non-blank lines."""
     return EV.event_log_scan(_raw(spark, folder).order_events())
 
 
 def event_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Per message: decoded and parsed, with all required keys present?"""
     return E.event_parse(_raw(spark, folder).order_events())
 
 
 def event_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per message: accepted or the first failed rule, with converted quantity and price."""
     return E.event_validate(_raw(spark, folder).order_events())
 
 
 def event_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical rows of accepted messages."""
     return stream_staging_rows(_raw(spark, folder).order_events())
 
 
 def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages with payload and first failed rule."""
     return rejected_messages(_raw(spark, folder).order_events())
 
 
 def event_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages per reason."""
     return A.event_reject_summary(rejected_messages(_raw(spark, folder).order_events()))
 
 
 def event_preflight(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-publish verdict per log line (prices unchecked)."""
     return E.event_preflight(_raw(spark, folder).order_events())
 
 
 def preflight_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines per pre-publish outcome."""
     return A.preflight_summary(E.event_preflight(_raw(spark, folder).order_events()))
 
 
@@ -160,10 +172,12 @@ def event_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted events published more than a day after they happened, per publish date."""
     return A.late_event_report(stream_staging_rows(_raw(spark, folder).order_events()))
 
 
 def lookup_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer-per-day lookup rows of accepted messages."""
     return _lookup_rows(stream_staging_rows(_raw(spark, folder).order_events()))
 
 
@@ -176,6 +190,7 @@ def lookup_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup keys shared by several orders and how many the lookup hides."""
     return A.lookup_collisions(_lookup_rows(stream_staging_rows(_raw(spark, folder).order_events())))
 
 
@@ -205,6 +220,7 @@ def _run_stream_ingest(spark, folder, label, dual_write=False):
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest of the topic into staging and rejects; returns the staging table."""
     store = _run_stream_ingest(spark, folder, "stream-ingest")
     return store.read(L.STREAM_STAGING, CANONICAL)
 
@@ -219,6 +235,7 @@ def stream_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dual_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest that also maintains the lookup; returns the lookup as read."""
     store = _run_stream_ingest(spark, folder, "stream-dual-write", dual_write=True)
     return S.read_lookup(store)
 
@@ -240,12 +257,14 @@ def stream_restart(spark: SparkSession, folder: str, stop_after_batches: int = 2
 
 
 def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming count of rejected messages per reason, kept in checkpointed state."""
     store = _store(spark, "stream-reject-counts")
     S.await_all([S.reject_counts(_message_stream(spark, folder), store, f"{store.root}/_checkpoints")])
     return store.read(L.STREAM_REJECT_COUNTS)
 
 
 def stream_staging_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming count of accepted messages per order date, kept in checkpointed state."""
     store = _store(spark, "stream-staging-counts")
     S.await_all([S.staging_counts(_message_stream(spark, folder), store, f"{store.root}/_checkpoints")])
     return store.read(L.STREAM_STAGING_COUNTS)
@@ -257,30 +276,37 @@ def _pending(spark, folder):
 
 
 def upload_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded file versions awaiting handling (first run: empty ledger)."""
     return _pending(spark, folder).select("object_name", "generation", "uploaded_at", "size_bytes")
 
 
 def csv_header_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record of each pending upload as a header-name to text map."""
     return U.csv_header_scan(_pending(spark, folder))
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Header check of each pending upload."""
     return C.csv_header_check(_pending(spark, folder))
 
 
 def csv_row_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Record rules of each record of well-headed uploads."""
     return C.csv_row_validate(_pending(spark, folder))
 
 
 def csv_file_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-file verdict of each pending upload."""
     return C.csv_file_verdict(C.checked_files(_pending(spark, folder)))
 
 
 def file_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload files and loaded rows per verdict."""
     return A.file_verdict_summary(C.csv_file_verdict(C.checked_files(_pending(spark, folder))))
 
 
 def upload_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical rows of the records of accepted uploads."""
     return upload_staging_rows(C.checked_files(_pending(spark, folder)))
 
 
@@ -292,6 +318,7 @@ def _run_upload_ingest(spark, folder, label, runs=1):
 
 
 def upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload ingest into the staging table; returns the table."""
     return read_upload_staging(_run_upload_ingest(spark, folder, "upload-ingest"))
 
 
@@ -301,6 +328,7 @@ def upload_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after one upload ingest."""
     store = _run_upload_ingest(spark, folder, "upload-ledger")
     return store.read(L.UPLOAD_LEDGER, LEDGER_SCHEMA).drop("run_id")
 
@@ -313,6 +341,7 @@ def upload_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected uploads with quarantine path and reason."""
     store = _run_upload_ingest(spark, folder, "file-quarantine")
     return read_quarantine_log(store).select("object_name", "generation", "quarantine_path", "reject_reason")
 
@@ -325,10 +354,12 @@ def partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- curated and marts --------------------------------------------------------
 def union_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Bag union of the three staging tables."""
     return staged_orders(_staged_store(spark, folder, "union-staging"))
 
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each staging table."""
     store = _staged_store(spark, folder, "source-row-counts")
     return M.source_row_counts(
         store.read(L.BATCH_STAGING, CANONICAL),
@@ -338,54 +369,65 @@ def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated orders table: latest ingested version per order."""
     return _curated(spark, folder, "orders-enriched")[1]
 
 
 def exclude_cancelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated orders without cancelled (or status-less) ones."""
     return M.exclude_cancelled(_curated(spark, folder, "exclude-cancelled")[1])
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table: every curated order."""
     store, curated = _curated(spark, folder, "fact-orders")
     return store.replace(M.fact_orders(curated), L.FACT_ORDERS)
 
 
 def daily_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order date and region, replacing that table."""
     store, curated = _curated(spark, folder, "daily-sales-by-region")
     return store.replace(M.daily_sales_by_region(curated), L.DAILY_SALES_BY_REGION)
 
 
 def agg_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order date, replacing that table."""
     store, curated = _curated(spark, folder, "agg-daily-sales")
     return store.replace(M.agg_daily_sales(curated), L.AGG_DAILY_SALES)
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per product."""
     return M.product_revenue(_curated(spark, folder, "product-revenue")[1])
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-revenue products, replacing that table."""
     store, curated = _curated(spark, folder, "top-products")
     return store.replace(M.top_products_by_revenue(M.product_revenue(curated)), L.TOP_PRODUCTS_BY_REVENUE)
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer totals and first/last order date, replacing that table."""
     store, curated = _curated(spark, folder, "customer-lifetime-value")
     return store.replace(M.customer_lifetime_value(curated), L.CUSTOMER_LIFETIME_VALUE)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension, written after the lifetime-value table."""
     store, curated = _curated(spark, folder, "dim-customer")
     lifetime = store.replace(M.customer_lifetime_value(curated), L.CUSTOMER_LIFETIME_VALUE)
     return store.replace(M.dim_customer(lifetime), L.DIM_CUSTOMER)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension from the catalogue."""
     store = _store(spark, "dim-product")
     return store.replace(M.dim_product(_raw(spark, folder).product_catalog()), L.DIM_PRODUCT)
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per catalogue category from the fact table and product dimension."""
     store, curated = _curated(spark, folder, "category-revenue")
     facts = store.replace(M.fact_orders(curated), L.FACT_ORDERS)
     products = store.replace(M.dim_product(_raw(spark, folder).product_catalog()), L.DIM_PRODUCT)
@@ -405,14 +447,17 @@ def orders_enriched_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Key uniqueness and null keys of the curated orders."""
     return A.curated_key_audit(_curated(spark, folder, "curated-key-audit")[1])
 
 
 def curated_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated orders won by each route, per status."""
     return A.curated_source_mix(_curated(spark, folder, "curated-source-mix")[1])
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count, units and revenue of each summary next to the curated orders."""
     store = _staged_store(spark, folder, "revenue-reconciliation")
     _refresh_models(store, _raw(spark, folder).product_catalog())
     curated = read_orders_enriched(store)
@@ -426,6 +471,7 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route: inputs = accepted + rejected + superseded."""
     raw = _raw(spark, folder)
     messages = raw.order_events()
     return A.ingest_balance(

@@ -132,7 +132,7 @@ def event_log_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Per message: decoded and parsed, with all required keys present?"""
+    """Per message: whether it decodes, parses as an object and carries every required key."""
     return E.event_parse(_raw(spark, folder).order_events())
 
 

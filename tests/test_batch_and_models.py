@@ -130,3 +130,19 @@ def test_category_revenue_puts_unknown_products_in_null(spark):
                                     "product_id string, product_name string, category string, list_price decimal(10,2)")
     got = {r.category: r.order_count for r in M.category_revenue(cur, catalog).collect()}
     assert got == {"Audio": 1, None: 2}
+
+
+def test_curated_orders_do_not_depend_on_partitioning(spark, small_dir):
+    from ordermill.plans.batch import batch_staging_rows as batch_rows
+    from ordermill.plans.events import stream_staging_rows
+    from ordermill.sources.tables import RawTables
+    from tests.compare import spark_bag
+
+    raw = RawTables(spark, small_dir)
+    staged = M.union_staging(
+        batch_rows(raw.order_snapshot()), stream_staging_rows(raw.order_events()),
+        spark.createDataFrame([], CANONICAL),
+    ).cache()
+    bags = [spark_bag(M.orders_enriched(staged.repartition(n))) for n in (1, 5, 13)]
+    assert bags[0] == bags[1] == bags[2]
+    staged.unpersist()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import (
-    byte_bpe, exact_search, language_id, licence_scan, near_duplicates, quality_rules, secret_scan, source_mix,
+    byte_bpe, exact_search, language_id, licence_scan, near_duplicates, quality_rules, repeated_passages, secret_scan, source_mix, toxicity,
 )
 from ordermill.llm.tables import documents
 
@@ -58,3 +58,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every secret in every document, false positives removed."""
     docs = documents(spark, folder)
     return secret_scan.secrets(docs, secret_scan.Forest.trained(secret_scan.labelled_findings(docs)))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(_fold(4) != 2).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(docs, model, {"held_out": F.coalesce(_fold(4) == 2, F.lit(False))})
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier in the corpus."""
+    return repeated_passages.without_repeats(documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -9,11 +9,13 @@ words), A to Z in lower case.  Two documents are linked if their sets have a Jac
 2. Inverted lists: a class enters the lists of its rarest retained values only.  Two linked classes
    share so much of their sketches that they meet in one of them; a passage that many otherwise
    different documents hold is among the frequent values and makes no list.
-3. In each list every member is paired with one leader, so a group of n copies gives about n pairs.
-   The overlap of the two sketches estimates the similarity; the most similar leader is verified
-   on the full sets.
-4. Members of a list that are still in different components are paired with each other, filtered
-   and verified in the same way.
+3. In each list every member is paired with two leaders: the class whose retained values are the most
+   common, and one by hash.  So a group of n copies gives a few times n pairs.  The overlap of the two
+   sketches estimates the similarity; the most similar leader is verified on the full sets.
+4. Pairs with enough overlap join classes into clusters.  Members of a cluster that are still in
+   different components are compared on full sets, in tiles of bounded size.
+5. Members of a list that are in different clusters and components are paired with each other,
+   filtered by their sketches and verified.
 
 Step 2 misses a linked pair with a probability below 1 in 100,000 where sets are larger than a
 sketch, and never where both are smaller.  Sets are identified by 64-bit digests.
@@ -42,8 +44,9 @@ SKETCH = 48
 SHARED = 22
 #: The same for smaller sets, as a share of the set.
 SHARED_OF_SMALL = 0.65
-#: Different leaders that one group of copies may get.
-LEADERS = 4
+#: Classes on each side of a tile in which full sets are compared, and shingles handled at once there.
+TILE = 512
+COLUMNS = 4096
 
 
 def shingle_sets(block: TextBlock) -> Iterator[np.ndarray]:
@@ -82,7 +85,11 @@ def _sizes_allow(a: Column, b: Column) -> Column:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """``value``, ``set_id``, ``n_shingles``: each class under its rarest retained values."""
+    """``value``, ``set_id``, ``n_shingles``: each class under its rarest retained values.
+
+    ``centrality`` tells how often other classes hold the class's retained values.  Of a text and its
+    edited copies, the text itself has the highest.
+    """
     values = classes.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     retained = F.least(F.col("n_shingles"), F.lit(SKETCH))
@@ -92,8 +99,9 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
         values.join(shared, "value")
         .groupBy("set_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
-        .select("set_id", "n_shingles", F.explode(F.slice("common", F.lit(1), F.greatest(listed, F.lit(0)).cast("int"))).alias("at"))
-        .select(F.col("at.value").alias("value"), "set_id", "n_shingles")
+        .withColumn("centrality", F.aggregate("common", F.lit(0).cast("bigint"), lambda total, x: total + x["n"]))
+        .select("set_id", "n_shingles", "centrality", F.explode(F.slice("common", F.lit(1), F.greatest(listed, F.lit(0)).cast("int"))).alias("at"))
+        .select(F.col("at.value").alias("value"), "set_id", "n_shingles", "centrality")
     )
 
 
@@ -115,9 +123,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["set_id"].slice(block.first_row, len(block)), sets], ["set_id", "shingles"])
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full sets have the similarity asked for."""
-    asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+def _sets_of(asked: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full sets of the classes ``asked`` for, from the text of one document each."""
     samples = classes.join(asked, "set_id").select("set_id", F.col("sample.doc_id").alias("of_doc"), F.col("sample.text_key").alias("of_key"))
     sets = (
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -126,7 +133,15 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
         .mapInArrow(_full_sets, "set_id bigint, shingles array<bigint>")
         .dropDuplicates(["set_id"])
     )
-    sets = written(sets, "shingle-sets")
+    return written(sets, "shingle-sets")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full sets have the similarity asked for."""
     common = F.size(F.array_intersect("in_a", "in_b"))
     return (
         pairs.select("a", "b")
@@ -138,9 +153,54 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     )
 
 
+def _tile_links(table: pa.Table) -> pa.Table:
+    """Links between the open and the other classes of a tile, one per class and component."""
+    sets = table["shingles"].combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    rows, values = np.repeat(np.arange(len(sizes)), sizes), sets.flatten().to_numpy()
+    _, columns, counts = np.unique(values, return_inverse=True, return_counts=True)
+    shared = counts[columns] > 1
+    rows, columns = rows[shared], np.unique(columns[shared], return_inverse=True)[1]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    ids, component = table["set_id"].to_numpy(), table["component"].to_numpy()
+    is_open = table["is_open"].to_numpy()
+    left, right = np.flatnonzero(is_open), np.flatnonzero(~is_open)
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(columns.max(initial=-1)) + 1, COLUMNS):
+        part = slice(*np.searchsorted(columns, [first, first + COLUMNS]))
+        held = np.zeros((len(ids), COLUMNS), np.float32)
+        held[rows[part], columns[part] - first] = 1
+        common += held[left] @ held[right].T
+    linked = 100 * common >= 75 * (sizes[left][:, None] + sizes[right] - common)
+    linked &= component[left][:, None] != component[right]
+    a, b = np.nonzero(linked)
+    _, first = np.unique(np.stack([a, component[right][b]]), axis=1, return_index=True)
+    return pa.table({"a": ids[left][a[first]], "b": ids[right][b[first]]})
+
+
+def _links_in_clusters(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between classes of one cluster that are in different components so far.
+
+    All outside the cluster's largest component are open and meet the whole cluster in tiles of
+    bounded size; only links leave a tile.
+    """
+    largest = clusters.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    placed = clusters.join(largest, "cluster").withColumn("is_open", F.col("component") != F.col("main"))
+    tiles = placed.groupBy("cluster").agg(
+        F.ceil(F.count_if("is_open") / TILE).cast("int").alias("n_open"), F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("n_all")
+    ).where("n_open > 0")
+    rows = placed.join(tiles, "cluster")
+    own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    open_rows = rows.where("is_open").select("cluster", own("n_open").alias("i"), each("n_all").alias("j"), "set_id", "component", "is_open")
+    all_rows = rows.select("cluster", each("n_open").alias("i"), own("n_all").alias("j"), "set_id", "component", F.lit(False).alias("is_open"))
+    return open_rows.union(all_rows).join(sets, "set_id").groupBy("cluster", "i", "j").applyInArrow(_tile_links, "a bigint, b bigint")
+
+
 def _leader_pairs(lists: DataFrame) -> DataFrame:
-    turn = F.xxhash64("set_id", F.pmod("value", F.lit(LEADERS)))
-    leaders = lists.groupBy("value").agg(F.min(F.struct(turn, "set_id", "n_shingles")).alias("leader"))
+    first = [F.max(F.struct(order.alias("order"), "set_id", "n_shingles")) for order in (F.col("centrality"), F.xxhash64("set_id"))]
+    leaders = lists.groupBy("value").agg(F.array(*first).alias("leaders")).select("value", F.explode("leaders").alias("leader"))
     return (
         lists.join(leaders, "value")
         .where((F.col("set_id") != F.col("leader.set_id")) & _sizes_allow(F.col("n_shingles"), F.col("leader.n_shingles")))
@@ -149,20 +209,30 @@ def _leader_pairs(lists: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_pairs(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs from one list that are in different components so far."""
-    placed = lists.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value")
+def _pairs_across_clusters(lists: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Pairs from one list that are in different clusters and components so far."""
+    placed = lists.join(clusters, "set_id", "left").select(
+        "value", "set_id", "n_shingles", F.coalesce("cluster", "set_id").alias("cluster"), F.coalesce("component", "set_id").alias("component")
+    )
+    split = placed.groupBy("value").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("cluster").alias("first"), F.max("cluster").alias("last")
+    ).where("low < high and first < last")
     placed = written(placed.join(split, "value", "left_semi"), "open-lists")
-    other = placed.select("value", F.col("set_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("other"))
+    other = placed.select("value", F.col("set_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("other"), F.col("cluster").alias("beside"))
     return (
         placed.join(other, "value")
-        .where((F.col("component") < F.col("other")) & _sizes_allow(F.col("n_shingles"), F.col("n_b")))
+        .where((F.col("component") < F.col("other")) & (F.col("cluster") != F.col("beside")) & _sizes_allow(F.col("n_shingles"), F.col("n_b")))
         .select(F.col("set_id").alias("a"), "b")
         .distinct()
     )
 
 
+def _clusters(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """``set_id``, the ``cluster`` that candidate pairs join it to, and its ``component`` by links so far."""
+    rows = candidates.withColumnsRenamed({"node": "set_id", "component": "cluster"})
+    return rows.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: its set size, its component and whether it is the one to keep."""
     sketches = written(
@@ -179,11 +249,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "classes",
     )
     lists = written(inverted_lists(classes), "inverted-lists")
-    best = _similar(_leader_pairs(lists), classes).groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
-    links = written(_verified(written(best, "pairs"), classes, docs), "links")
-    rest = written(_similar(_remaining_pairs(lists, connected_components(links)), classes), "pairs")
+    candidates = written(_similar(_leader_pairs(lists), classes), "pairs")
+    sets = _sets_of(_ends(candidates), classes, docs)
+    best = candidates.groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
+    links = written(_verified(best, sets), "links")
+    joined = connected_components(candidates)
+    links = written(links.union(_links_in_clusters(_clusters(joined, links), sets)), "links")
+    rest = written(_similar(_pairs_across_clusters(lists, _clusters(joined, links)), classes), "pairs")
     if not rest.isEmpty():
-        links = links.union(_verified(rest, classes, docs))
+        links = links.union(_verified(rest, _sets_of(_ends(rest), classes, docs)))
     placed = classes.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component")
     )

@@ -6,7 +6,7 @@ insult similar to itself.  Landmarks are words of the training texts that are ty
 mapped by the inverse root of the landmarks' own kernel; a linear support vector machine separates
 these, and a logistic curve turns its margin into a score from 0 to 1.
 
-Only letters of a word count, so marks between them don't hide it.  Words of which less than 60% of
+Only letters of a word count, so marks between them don't hide it.  Words of which less than 40% of
 the subsequences occur in any landmark have similarity 0.  Training reads at most about ``TEXTS``
 labelled texts, chosen by a hash of their ids.  Null and empty texts get the score of a text without
 any known word.
@@ -30,10 +30,10 @@ from ordermill.llm.textblocks import SpanHash, TextBlock, text_blocks
 TEXTS = 20_000
 LANDMARKS = 128
 THRESHOLD = 0.3
-DECAY = 0.7
+DECAY = 0.9
 #: Second and third letter of a subsequence, counted from its first.
 GAPS = tuple((j, k) for k in range(2, 5) for j in range(1, k))
-LEAST_KNOWN = 0.6
+LEAST_KNOWN = 0.4
 CODES = 1 << 15
 
 #: Letters as numbers from 1 to 31, bytes of other scripts folded into the last five; 0 is no letter.

@@ -14,7 +14,7 @@ from ordermill.functions.money import DECIMAL_TEXT
 from ordermill.schema import PRICE
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_SIGNED_DIGITS = "^[+-]?[0-9]+$"
+_SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
 
 
 def field(doc: Column, key: str) -> Column:

@@ -24,7 +24,7 @@ from ordermill.operators.dedup import dedup_latest_update as _dedup
 from ordermill.operators.enrich import batch_enrich as _batch_enrich
 from ordermill.operators.enrich import lookup_rows as _lookup_rows
 from ordermill.plans import layout as L
-from ordermill.plans.batch import DEFAULT_RUN_TIME, batch_ingest as _batch_ingest, batch_staging_rows
+from ordermill.plans.batch import batch_ingest as _batch_ingest, batch_staging_rows
 from ordermill.plans.events import event_backfill as _event_backfill
 from ordermill.plans.events import rejected_messages, stream_staging_rows
 from ordermill.plans.refresh import (
@@ -50,6 +50,10 @@ from ordermill.sources import uploads as U
 from ordermill.sources.tables import RawTables
 from ordermill.streaming import ingest as S
 
+# These jobs replay a fixed folder, so their daily run has a fixed time: 02:00 UTC on the first day
+# after the order year.  Callers of the library pass their own.
+RUN_TIME = datetime(2027, 1, 1, 2, 0, tzinfo=timezone.utc)
+
 # Split point for the incremental merge of the curated table.
 DEFAULT_MERGE_CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -104,12 +108,12 @@ def dedup_latest_update(spark: SparkSession, folder: str) -> DataFrame:
 def batch_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical batch rows from the latest valid snapshot versions."""
     valid = B.batch_quality_filter(_raw(spark, folder).order_snapshot())
-    return _batch_enrich(_dedup(valid), F.lit(DEFAULT_RUN_TIME))
+    return _batch_enrich(_dedup(valid), F.lit(RUN_TIME))
 
 
 def batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot -> rules -> latest version -> canonical rows, replacing the batch staging table."""
-    return _batch_ingest(_raw(spark, folder).order_snapshot(), _store(spark, "batch-ingest"))
+    return _batch_ingest(_raw(spark, folder).order_snapshot(), _store(spark, "batch-ingest"), RUN_TIME)
 
 
 def snapshot_overwrite(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +121,7 @@ def snapshot_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, "snapshot-overwrite")
     snapshot = _raw(spark, folder).order_snapshot()
     _batch_ingest(snapshot, store, datetime(2026, 12, 31, 2, 0, tzinfo=timezone.utc))
-    return _batch_ingest(snapshot, store, DEFAULT_RUN_TIME)
+    return _batch_ingest(snapshot, store, RUN_TIME)
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,7 +480,7 @@ def ingest_balance(spark: SparkSession, folder: str) -> DataFrame:
     messages = raw.order_events()
     return A.ingest_balance(
         raw.order_snapshot(),
-        batch_staging_rows(raw.order_snapshot()),
+        batch_staging_rows(raw.order_snapshot(), RUN_TIME),
         messages,
         stream_staging_rows(messages),
         rejected_messages(messages),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +14,13 @@ from ordermill.plans.layout import BATCH_STAGING
 from ordermill.schema import CANONICAL
 from ordermill.sinks.tables import TableStore
 
-# Stamp of the scheduled daily run used when a caller gives none: 02:00 UTC
-# on the first day after the 2026 order year.
-DEFAULT_RUN_TIME = datetime(2027, 1, 1, 2, 0, tzinfo=timezone.utc)
-
-
-def batch_staging_rows(snapshot: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def batch_staging_rows(snapshot: DataFrame, run_time: datetime) -> DataFrame:
     """Canonical batch rows: invalid rows dropped first, then one latest version per order."""
     return batch_enrich(dedup_latest_update(batch_quality_filter(snapshot)), F.lit(run_time))
 
 
 def batch_ingest(
-    snapshot: DataFrame, store: TableStore, run_time: datetime = DEFAULT_RUN_TIME
+    snapshot: DataFrame, store: TableStore, run_time: datetime
 ) -> DataFrame:
     """Replace the batch staging table whole with this run's rows; returns the table."""
     return store.replace(batch_staging_rows(snapshot, run_time), BATCH_STAGING)

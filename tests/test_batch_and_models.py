@@ -8,6 +8,7 @@ from ordermill.operators import audits as A
 from ordermill.operators import batch_rules as B
 from ordermill.operators import models as M
 from ordermill.operators.dedup import dedup_latest_update
+from ordermill.jobs import RUN_TIME
 from ordermill.plans.batch import batch_staging_rows
 from ordermill.schema import CANONICAL, SNAPSHOT
 
@@ -50,7 +51,7 @@ def test_ties_resolve_the_same_way_whatever_the_partitioning(spark):
 
 def test_batch_rows_trim_region_and_round_half_up(spark):
     df = snapshot(spark, [order("O1", qty=1, price="2.675", region="  North  \t")])
-    row = batch_staging_rows(df).collect()[0]
+    row = batch_staging_rows(df, RUN_TIME).collect()[0]
     assert row.region == "North  \t"
     assert row.order_total == Decimal("2.68")
     assert row.source == "batch" and row.order_date == dt.date(2026, 1, 1)
@@ -140,7 +141,7 @@ def test_curated_orders_do_not_depend_on_partitioning(spark, small_dir):
 
     raw = RawTables(spark, small_dir)
     staged = M.union_staging(
-        batch_rows(raw.order_snapshot()), stream_staging_rows(raw.order_events()),
+        batch_rows(raw.order_snapshot(), RUN_TIME), stream_staging_rows(raw.order_events()),
         spark.createDataFrame([], CANONICAL),
     ).cache()
     bags = [spark_bag(M.orders_enriched(staged.repartition(n))) for n in (1, 5, 13)]

@@ -79,6 +79,18 @@ def test_price_status_and_time_rules(spark):
     assert got[0][3] == Decimal("-1.25") and got[2][3] == Decimal("65.74")
 
 
+def test_a_final_line_end_is_no_part_of_a_number_or_time(spark):
+    from pyspark.sql import functions as F
+
+    from ordermill.functions.json_fields import whole_quantity
+    from ordermill.functions.timestamps import STREAM_EVENT_TIME, parse_instant
+
+    row = spark.createDataFrame([("2026-03-01T10:00:00Z", '"3"'), ("2026-03-01T10:00:00Z\n", '"3\\n"')], "time string, json string").select(
+        parse_instant(F.col("time")).isNotNull().alias("any"), parse_instant(F.col("time"), STREAM_EVENT_TIME).isNotNull().alias("stream"),
+        whole_quantity(F.parse_json("json")).alias("quantity"))
+    assert [tuple(r) for r in row.collect()] == [(True, True, 3), (False, False, None)]
+
+
 def test_quantity_rule_comes_before_price(spark):
     assert verdicts(spark, [payload(quantity="x", unit_price="abc")])[0][1] == "bad_quantity"
     assert verdicts(spark, [payload(quantity=0, unit_price="abc")])[0][1] == "bad_price"

@@ -199,14 +199,14 @@ def lookup_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- stream route, streaming form ---------------------------------------------
-def _message_stream(spark, folder, max_files=None):
-    return EV.message_stream(spark, _raw(spark, folder).stream_path("order_events"), max_files)
+def _message_stream(spark, folder):
+    return EV.message_stream(spark, _raw(spark, folder).stream_path("order_events"))
 
 
 def event_stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """The topic as a checkpointed stream, each delivered message once, landed in a table."""
     store = _store(spark, "event-stream-source")
-    stream = EV.distinct_messages(_message_stream(spark, folder))
+    stream = _message_stream(spark, folder).dropDuplicates(["message_id"])
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{store.root}/_checkpoints/source")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import csv_text
-from ordermill.functions.money import price_from_text
+from ordermill.functions.money import price_from_text, total_too_large
 from ordermill.functions.text import strip_whitespace
 from ordermill.functions.timestamps import ISO_DATE_TIME, parse_instant
 from ordermill.schema import STATUSES, UPLOAD_REQUIRED_COLUMNS
@@ -88,6 +88,7 @@ def record_reason(typed: Column) -> Column:
         F.when(typed["unit_price"].isNull(), F.lit("bad_price")),
         F.when(typed["created_at"].isNull(), F.lit("bad_created_at")),
         F.when(typed["updated_at"].isNull(), F.lit("bad_updated_at")),
+        F.when(total_too_large(quantity, typed["unit_price"]), F.lit("total_too_large")),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
-from ordermill.functions.money import cents_text, order_total
+from ordermill.functions.money import cents_text, checked_total, order_total
 from ordermill.functions.timestamps import utc_date, written_date
 from ordermill.operators.csv_rules import record_texts, typed_record
 from ordermill.schema import CANONICAL, LOOKUP_CELLS, PRICE
@@ -21,6 +21,7 @@ def batch_enrich(latest: DataFrame, run_time: Column) -> DataFrame:
 
     Region loses leading and trailing spaces (only spaces); order_date is
     the UTC date of created_at; every row carries the run's ``run_time``.
+    A total too large for the money type stops the job.
     """
     quantity = F.col("quantity").cast("bigint")
     return latest.select(_canonical({
@@ -29,7 +30,7 @@ def batch_enrich(latest: DataFrame, run_time: Column) -> DataFrame:
         "product_id": F.col("product_id"),
         "quantity": quantity,
         "unit_price": F.col("unit_price").cast(PRICE),
-        "order_total": order_total(quantity, F.col("unit_price")),
+        "order_total": checked_total(quantity, F.col("unit_price")),
         "order_status": F.col("order_status"),
         "region": F.trim(F.col("region")),
         "created_at": F.col("created_at"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
+from ordermill.functions.money import total_too_large
 from ordermill.functions.text import decode_utf8, strip_whitespace
 from ordermill.functions.timestamps import ISO_DATE_TIME, STREAM_EVENT_TIME, parse_instant
 from ordermill.operators.select import rows_where
@@ -20,6 +21,20 @@ from ordermill.schema import EVENT_REQUIRED_KEYS, STATUSES
 from ordermill.sources.events import distinct_messages
 
 
+def with_doc(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``doc``, the JSON value that column ``text`` holds, NULL unless it holds just one.
+
+    Spark's parser ignores what follows a complete value.  The text is
+    therefore parsed as the only element of a list, where anything after
+    the value is an error or a second element.
+    """
+    value = F.col(text)
+    closed = ~F.ltrim(value).startswith("{") | F.rtrim(F.translate(value, "\t\r\n", "   ")).endswith("}")
+    listed = rows.withColumn("_listed", F.when(closed, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))))
+    item = lambda i: F.try_variant_get("_listed", f"$[{i}]", "variant")
+    return listed.withColumn("doc", F.when(item(1).isNull(), item(0))).drop("_listed")
+
+
 def _parse_checks(doc: Column, text: Column) -> dict[str, Column]:
     """Parse-stage reason and missing keys of a parsed ``doc`` (a column, parsed once).
 
@@ -45,7 +60,7 @@ def with_parse(messages: DataFrame) -> DataFrame:
     field lookup reads the parsed value instead of parsing again.
     """
     text = decode_utf8(F.col("payload"))
-    parsed = messages.withColumn("_text", text).withColumn("doc", F.try_parse_json(F.col("_text")))
+    parsed = with_doc(messages.withColumn("_text", text), "_text")
     return parsed.withColumns(_parse_checks(F.col("doc"), F.col("_text"))).drop("_text")
 
 
@@ -64,7 +79,7 @@ def with_validation(parsed: DataFrame) -> DataFrame:
     """Add the stream's converted fields and ``reject_reason`` (NULL when accepted).
 
     Rule order: bad_quantity, bad_price, nonpositive_quantity, bad_status,
-    bad_timestamp, after the parse checks.
+    bad_timestamp, total_too_large, after the parse checks.
     """
     doc = F.col("doc")
     quantity = J.whole_quantity(J.field(doc, "quantity"))
@@ -81,6 +96,7 @@ def with_validation(parsed: DataFrame) -> DataFrame:
         F.when(F.col("_quantity") <= 0, F.lit("nonpositive_quantity")),
         F.when(F.col("_status").isNull() | ~F.col("_status").isin(*STATUSES), F.lit("bad_status")),
         F.when(F.col("_event_time").isNull(), F.lit("bad_timestamp")),
+        F.when(total_too_large(F.col("_quantity"), F.col("_price")), F.lit("total_too_large")),
     )
     return staged.withColumn("reject_reason", reason)
 
@@ -103,20 +119,9 @@ def event_validate(messages: DataFrame) -> DataFrame:
     ))
 
 
-def event_rejects(messages: DataFrame) -> DataFrame:
-    """Rejected distinct messages: the raw payload and the first rule it failed.
-
-    Messages are validated where they are read and only the rejected ones
-    are shuffled to drop redeliveries.
-    """
-    checked = validated_messages(messages)
-    rejected = checked.filter(F.col("reject_reason").isNotNull())
-    return distinct_messages(rejected.select("message_id", "payload", "reject_reason"))
-
-
 def with_preflight_reason(lines: DataFrame) -> DataFrame:
     """Add the first failed pre-publish rule of each log ``line`` as ``reject_reason``."""
-    parsed = lines.withColumn("doc", F.try_parse_json(F.col("line")))
+    parsed = with_doc(lines, "line")
     checks = _parse_checks(F.col("doc"), F.col("line"))
     doc = F.col("doc")
     staged = parsed.withColumns({

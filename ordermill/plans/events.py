@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ordermill.operators.enrich import event_enrich
+from ordermill.operators.enrich import event_enrich, lookup_rows
 from ordermill.operators.event_rules import validated_messages
 from ordermill.operators.select import rows_where
-from ordermill.plans.layout import EVENT_REJECTS, STREAM_STAGING
+from ordermill.plans.layout import EVENT_REJECTS, LOOKUP_LOG, STREAM_STAGING
 from ordermill.schema import CANONICAL
 from ordermill.sinks.tables import TableStore
 from ordermill.sources.events import distinct_messages
 
+#: Staging rows as stored: the canonical columns and the message they came from.
+STAGING = T.StructType([T.StructField("message_id", T.LongType()), *CANONICAL.fields])
 REJECTS_COLUMNS = ("message_id", "payload", "reject_reason")
 
 
@@ -69,16 +74,31 @@ def validated_slim(messages: DataFrame) -> DataFrame:
     )
 
 
-def event_backfill(messages: DataFrame, store: TableStore) -> DataFrame:
-    """Append the whole message table's staging rows and rejects; returns the staging table.
+def add_messages(messages: DataFrame, store: TableStore, tables: Collection[str]) -> None:
+    """Add a table of messages to those of the staging, rejects and lookup tables named in ``tables``.
 
-    Messages are parsed and validated once: the slim validated rows are kept
-    on the executors for the two writes and released afterwards.
+    The backfill and every micro-batch of the stream write this way, so they
+    can share a store in any order.  Messages are parsed once: the slim
+    validated rows are kept on the executors for all writes.  A message that
+    a table already holds is not added again, so a repeated or interrupted
+    run completes the tables.
     """
     kept = validated_slim(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    staged = rows_where(kept, F.col("reject_reason").isNull(), ["message_id", *CANONICAL.fieldNames()])
-    store.append(distinct_messages(staged).drop("message_id"), STREAM_STAGING)
-    rejects = rows_where(kept, F.col("reject_reason").isNotNull(), REJECTS_COLUMNS)
-    store.append(distinct_messages(rejects), EVENT_REJECTS)
-    kept.unpersist()
+    try:
+        staged = distinct_messages(rows_where(kept, F.col("reject_reason").isNull(), STAGING.fieldNames()))
+        if STREAM_STAGING in tables:
+            store.append_new(staged, STREAM_STAGING, "message_id")
+        if EVENT_REJECTS in tables:
+            rejects = rows_where(kept, F.col("reject_reason").isNotNull(), REJECTS_COLUMNS)
+            store.append_new(distinct_messages(rejects), EVENT_REJECTS, "message_id")
+        if LOOKUP_LOG in tables:
+            # Repeated rows do no harm here: readers take the latest of each key.
+            store.append(lookup_rows(staged, keep_ordering=True), LOOKUP_LOG)
+    finally:
+        kept.unpersist()
+
+
+def event_backfill(messages: DataFrame, store: TableStore) -> DataFrame:
+    """Add the whole message table's staging rows and rejects; returns the staging table."""
+    add_messages(messages, store, (STREAM_STAGING, EVENT_REJECTS))
     return store.read(STREAM_STAGING, CANONICAL)

@@ -5,7 +5,7 @@ each write in its own snapshot folder; readers take the newest snapshot whose
 write committed (Spark's commit protocol leaves ``_SUCCESS`` only then).  A
 failed run therefore leaves the old content visible, never a mix, and no
 file is ever deleted.  An *appended* table is a plain folder that grows by
-whole committed jobs (or by Structured Streaming's exactly-once file sink).
+whole committed jobs, one per micro-batch or batch run.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SNAPSHOT_PREFIX = "_snapshot_"
@@ -77,6 +78,21 @@ class TableStore:
         """Add ``df``'s rows to the table in one committed job."""
         _write(df, self.path(table), "append", partition_by, sort_within)
 
+    def append_new(self, df: DataFrame, table: str, key: str) -> None:
+        """Add the rows of ``df`` whose integer ``key`` the table doesn't hold yet.
+
+        Repeating a write, whole or after a crash, therefore adds nothing
+        twice.  Only keys between the smallest and largest of ``df`` are read
+        back, and that range is pushed to the scan.  Rows without a key are
+        always added.  One writer at a time may use a table this way.
+        """
+        if self.exists(table):
+            low, high = df.agg(F.min(key), F.max(key)).first()
+            if low is not None:
+                held = self.read(table, df.schema).where(F.col(key).between(low, high)).select(key)
+                df = df.join(held, key, "left_anti")
+        self.append(df, table)
+
     def create_if_absent(self, table: str, schema: T.StructType) -> None:
         """Create an empty appended table with ``schema`` unless it exists."""
         if not self.exists(table):

@@ -9,6 +9,12 @@ from ordermill import schema as S
 from ordermill.functions.text import decode_utf8, strip_whitespace
 
 
+#: Files that one micro-batch reads at most.
+FILES_PER_TRIGGER = 1000
+#: Messages in each file of a replayed backlog.
+MESSAGES_PER_FILE = 1_000_000
+
+
 def distinct_messages(rows: DataFrame) -> DataFrame:
     """Each message_id once: a redelivery repeats the whole row and adds nothing.
 
@@ -22,28 +28,27 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
 
 
 def message_stream(
-    spark: SparkSession, location: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, location: str, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """The order topic as an unbounded stream of (message_id, publish_time, payload).
 
     ``location`` is a folder (or glob) that message files land in; each
     micro-batch takes the files that arrived since the last one, and the
-    query's checkpoint records which files were read.  Redeliveries are
-    removed by ``distinct_messages`` with its state kept in the checkpoint.
+    query's checkpoint records which files were read.  A backlog is read in
+    micro-batches of ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(S.MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(S.MESSAGES).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(location)
 
 
-def land_messages(messages: DataFrame, folder: str, files: int) -> str:
-    """Replay a table of messages into ``folder`` as about ``files`` files.
+def land_messages(messages: DataFrame, folder: str, least_files: int) -> str:
+    """Replay a table of messages into ``folder``, in ``least_files`` files or as many as its size asks for.
 
     A stream reading that folder then sees the messages in several
     micro-batches, which is how a backlog is replayed through the streaming
     ingest.  Returns the folder.
     """
+    files = max(least_files, messages.count() // MESSAGES_PER_FILE)
     messages.repartition(files).write.mode("errorifexists").parquet(folder)
     return folder
 

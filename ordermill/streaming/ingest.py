@@ -1,12 +1,14 @@
 """Streaming ingest of order messages.
 
-Each sink is its own streaming query with its own checkpoint, writing
-through Spark's exactly-once file sink (its commit log names the files of
-each committed micro-batch, so a batch replayed after a crash never shows
-twice).  Redeliveries are dropped by ``dropDuplicates("message_id")`` whose
-state lives in the checkpoint.  No watermark is used on purpose: a late or
-year-old event must still be kept, so the set of seen ids is unbounded state
--- run with the RocksDB state store provider when the topic is large.
+One streaming query parses each micro-batch once and adds it to the staging,
+rejects and lookup tables.  A message that a table already holds is not added
+again: a redelivery, a micro-batch replayed after a crash, a new checkpoint
+and an earlier backfill all leave each message there once, without any state.
+
+The running counts drop redeliveries by ``dropDuplicates("message_id")`` with
+state in their checkpoints.  They use no watermark on purpose: a late or
+year-old event must still be counted, so the set of seen ids is unbounded --
+run them with the RocksDB state store provider when the topic is large.
 """
 
 from __future__ import annotations
@@ -19,10 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.dedup import latest_per_key
-from ordermill.operators.enrich import lookup_rows
 from ordermill.plans import layout as L
-from ordermill.plans.events import accepted_rows, rejected_rows
-from ordermill.schema import CANONICAL
+from ordermill.plans.events import STAGING, accepted_rows, add_messages, rejected_rows
 from ordermill.sinks.tables import TableStore
 
 
@@ -49,19 +49,17 @@ def rejected_stream(messages: DataFrame) -> DataFrame:
     return rejected_rows(messages).dropDuplicates(["message_id"])
 
 
-def _file_sink(df, store: TableStore, table: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"ordermill_{table.replace('/', '_')}_{uuid.uuid4().hex[:8]}")
-    )
-    return trigger.apply(writer).start(store.path(table))
-
-
 def ensure_stream_tables(store: TableStore) -> None:
     """Create the streaming staging table if it is absent."""
-    store.create_if_absent(L.STREAM_STAGING, CANONICAL)
+    store.create_if_absent(L.STREAM_STAGING, STAGING)
+
+
+def _start(messages: DataFrame, store: TableStore, checkpoint: str, trigger: Trigger, tables: tuple[str, ...]) -> StreamingQuery:
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        add_messages(batch, TableStore(batch.sparkSession, store.root), tables)
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).queryName(f"ordermill_ingest_{uuid.uuid4().hex[:8]}")
+    return trigger.apply(writer.foreachBatch(add)).start()
 
 
 def append_accepted(
@@ -70,21 +68,7 @@ def append_accepted(
     """Append accepted rows to the streaming staging table, which must already exist."""
     if not store.exists(L.STREAM_STAGING):
         raise FileNotFoundError(f"staging table {store.path(L.STREAM_STAGING)} does not exist")
-    return _file_sink(accepted_stream(messages), store, L.STREAM_STAGING, f"{checkpoint}/staging", trigger)
-
-
-def append_rejects(
-    messages: DataFrame, store: TableStore, checkpoint: str, trigger: Trigger = Trigger()
-) -> StreamingQuery:
-    return _file_sink(rejected_stream(messages), store, L.EVENT_REJECTS, f"{checkpoint}/rejects", trigger)
-
-
-def append_lookup_log(
-    messages: DataFrame, store: TableStore, checkpoint: str, trigger: Trigger = Trigger()
-) -> StreamingQuery:
-    """Append lookup rows (with the columns that rank them) to the lookup log."""
-    rows = lookup_rows(accepted_stream(messages), keep_ordering=True)
-    return _file_sink(rows, store, L.LOOKUP_LOG, f"{checkpoint}/lookup", trigger)
+    return _start(messages, store, f"{checkpoint}/staging", trigger, (L.STREAM_STAGING,))
 
 
 def stream_ingest(
@@ -94,15 +78,10 @@ def stream_ingest(
     trigger: Trigger = Trigger(),
     dual_write: bool = False,
 ) -> list[StreamingQuery]:
-    """Start the ingest: staging append and rejects (and the lookup when ``dual_write``)."""
+    """Start the ingest into staging and rejects (and the lookup when ``dual_write``)."""
     ensure_stream_tables(store)
-    queries = [
-        append_accepted(messages, store, checkpoint, trigger),
-        append_rejects(messages, store, checkpoint, trigger),
-    ]
-    if dual_write:
-        queries.append(append_lookup_log(messages, store, checkpoint, trigger))
-    return queries
+    tables = (L.STREAM_STAGING, L.EVENT_REJECTS, *([L.LOOKUP_LOG] if dual_write else []))
+    return [_start(messages, store, f"{checkpoint}/ingest", trigger, tables)]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

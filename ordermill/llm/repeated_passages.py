@@ -5,10 +5,12 @@ left in the same text.  Strings are judged on the input, not on what is left.
 
 1. Of all 32-byte runs in a 100-byte string the one with the smallest hash is its anchor.  Equal
    strings have equal anchors, so only strings with an anchor that occurs twice can repeat.
-2. The surroundings of repeated anchors meet by anchor.  Their suffixes are sorted by the hash of
-   their first 100 bytes, taken from prefix polynomial hashes, and equal neighbours are compared byte
-   by byte.  All but the earliest are repeats.
-3. The repeats of each text are joined to spans and cut out.
+2. The surroundings of repeated anchors, all strings with that anchor, are told apart by digest.
+   Whoever has the same surroundings as an earlier place repeats them whole.
+3. Where an anchor has different surroundings, the earliest place of each kind sends its bytes.  Their
+   suffixes are sorted by the hash of their first 100 bytes, taken from prefix polynomial hashes, and
+   equal neighbours are compared byte by byte.  All but the earliest are repeats.
+4. The repeats of each text are joined to spans and cut out.
 
 Of texts that are equal as a whole only the first takes part; the others, if long enough, are removed
 completely.  Null and short texts lose nothing.  Repeated rows count as one document and get equal
@@ -17,12 +19,14 @@ results; null ids come first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.tables import written
@@ -70,8 +74,12 @@ def _anchor_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([own["doc_id"], own["text_key"], list_array(lists, pa.int64())], ["doc_id", "text_key", "anchors"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all strings that have a repeated anchor, one row per anchor."""
+def _digest(data: np.ndarray) -> bytes:
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch], content: Callable[[np.ndarray], bytes]) -> Iterator[pa.RecordBatch]:
+    """Where the strings stand that have a repeated anchor, one row per anchor, and ``content`` of their bytes."""
     for batch in batches:
         for block in text_blocks(batch["text"]):
             runs, least, at = anchors(block)
@@ -91,7 +99,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "doc_id": batch["doc_id"].take(rows),
                 "text_key": batch["text_key"].take(rows),
                 "start": pa.array(first - block.offsets[text]),
-                "bytes": pa.array([block.data[a : b + LENGTH].tobytes() for a, b in zip(first, last)], pa.binary()),
+                "end": pa.array(last + LENGTH - block.offsets[text]),
+                "bytes": pa.array([content(block.data[a : b + LENGTH]) for a, b in zip(first, last)], pa.binary()),
             })
 
 
@@ -150,26 +159,42 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def _same_document() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_key"))
+
+
+def _near_anchors(docs: DataFrame, places: DataFrame, content: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """The surroundings of the anchors at ``places``."""
+    asked = places.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_set("anchor").alias("repeated"))
+    rows = docs.join(asked.hint("shuffle_hash"), _same_document()).drop("of_doc", "of_key")
+    return rows.mapInArrow(partial(_surroundings, content=content), "anchor bigint, doc_id bigint, text_key bigint, start bigint, end bigint, bytes binary")
+
+
+def _with_several(rows: DataFrame) -> DataFrame:
+    """The rows whose anchor has another row."""
+    return rows.join(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "anchor")
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per document: its length, the bytes and spans removed, and the bytes ``kept``."""
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    firsts = docs.groupBy(F.col("text_key").alias("of_key")).agg(F.min(F.struct("doc_id")).alias("first")).select("of_key", F.col("first.doc_id").alias("first_id"))
-    is_first = (F.col("text_key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-    lists = docs.mapInArrow(_anchor_lists, "doc_id bigint, text_key bigint, anchors array<bigint>").join(firsts, is_first).dropDuplicates(["doc_id", "text_key"])
+    firsts = docs.groupBy(F.col("text_key").alias("of_key")).agg(F.min(F.struct("doc_id")).alias("first")).select("of_key", F.col("first.doc_id").alias("of_doc"))
+    lists = docs.mapInArrow(_anchor_lists, "doc_id bigint, text_key bigint, anchors array<bigint>").join(firsts, _same_document()).dropDuplicates(["doc_id", "text_key"])
     places = written(lists.select("doc_id", "text_key", F.explode("anchors").alias("anchor")), "anchors")
-    repeated = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    hits = places.join(repeated, "anchor").groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_set("anchor").alias("repeated"), F.count(F.lit(1)).alias("n"))
-    hits = written(hits, "repeated-anchors")
-    groups = (hits.agg(F.sum("n")).first()[0] or 0) // SORTED + 1
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_key"))
-    near = (
-        docs.join(hits.drop("n").hint("shuffle_hash"), same).drop("of_doc", "of_key").dropDuplicates(["doc_id", "text_key"])
-        .mapInArrow(_surroundings, "anchor bigint, doc_id bigint, text_key bigint, start bigint, bytes binary")
+    near = written(_near_anchors(docs, _with_several(places), _digest), "surroundings")
+    kinds = written(near.groupBy("anchor", "bytes").agg(F.min(F.struct("doc_id", "text_key", "start")).alias("earliest")), "kinds")
+    copied = near.join(kinds, ["anchor", "bytes"]).where(~F.struct("doc_id", "text_key", "start").eqNullSafe(F.col("earliest")))
+    compared = written(_with_several(kinds).select("anchor", "earliest.doc_id", "earliest.text_key"), "compared")
+    groups = compared.count() // SORTED + 1
+    spans = (
+        _near_anchors(docs, compared, np.ndarray.tobytes)
+        .groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
+        .applyInArrow(_repeats, "doc_id bigint, text_key bigint, start bigint, end bigint")
+        .union(copied.select("doc_id", "text_key", "start", "end"))
     )
-    spans = near.groupBy(F.pmod("anchor", F.lit(groups)).alias("part")).applyInArrow(_repeats, "doc_id bigint, text_key bigint, start bigint, end bigint")
-    gone = written(spans.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_list(F.struct("start", "end")).alias("gone")), "repeats")
-    copies = firsts.withColumnRenamed("of_key", "copy_key")
-    rows = docs.join(gone, same, "left").join(copies, F.col("text_key") == F.col("copy_key")).select(
+    gone = written(spans.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_set(F.struct("start", "end")).alias("gone")), "repeats")
+    copies = firsts.select(F.col("of_key").alias("copy_key"), F.col("of_doc").alias("first_id"))
+    rows = docs.join(gone, _same_document(), "left").join(copies, F.col("text_key") == F.col("copy_key")).select(
         "doc_id", "text", "gone", (~F.col("doc_id").eqNullSafe(F.col("first_id"))).alias("is_copy")
     )
     return rows.mapInArrow(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

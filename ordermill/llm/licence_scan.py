@@ -60,41 +60,48 @@ KNOWN = (
     ),
 )
 
-#: Equivalent spellings in canonical text, each pattern with what it becomes.
+#: Equivalent spellings in plain text, each pattern (from the start of a word) with what it becomes.
 SPELLINGS = (
-    (r"\blicence", "license"),
-    (r"\bsublicence", "sublicense"),
-    (r"\bversion |\bv (?=\d)|\bv(?=\d)", ""),
-    (r"\bcreative commons attribution\b", "cc by"),
-    (r"\bnon ?commercial\b", "nc"),
-    (r"\bshare ?alike\b", "sa"),
-    (r"\band or\b", "or"),
+    (r"licence", "license"),
+    (r"sublicence", "sublicense"),
+    (r"version |v ?(?=\d)", ""),
+    (r"creative commons attribution\b", "cc by"),
+    (r"non ?commercial\b", "nc"),
+    (r"share ?alike\b", "sa"),
+    (r"and or\b", "or"),
 )
 
 #: Lines that name a copyright holder.
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright\b|\(c\)|©)[^\n]*$"
 
 
-def canonical(text: Column) -> Column:
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}]+", " "))
-    return reduce(lambda so_far, x: F.regexp_replace(so_far, *x), SPELLINGS, words)
+def plain_lines(text: Column) -> Column:
+    """The lines of a text that have words: lower case, single spaces, no punctuation, no copyright lines."""
+    plain = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+def digest(plain: Column) -> Column:
+    """The digest of a plain text after its spellings are unified; most texts have none to unify."""
+    any_spelling = "|".join(pattern for pattern, _ in SPELLINGS)
+    unified = reduce(lambda so_far, x: F.regexp_replace(so_far, rf"\b(?:{x[0]})", x[1]), SPELLINGS, plain)
+    return F.sha2(F.when(plain.rlike(rf"\b(?:{any_spelling})"), unified).otherwise(plain), 256)
 
 
 def known_licences(like: DataFrame, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
     """``licence`` and ``digest`` of each known text."""
     rows = like.sparkSession.createDataFrame(list(texts), "licence string, known string")
-    return rows.select("licence", digest(F.col("known")).alias("digest"), F.length("known").alias("length")).dropDuplicates(["digest"])
+    plain = rows.select("licence", F.array_join(plain_lines(F.col("known")), " ").alias("plain"))
+    return plain.select("licence", digest(F.col("plain")).alias("digest")).dropDuplicates(["digest"])
 
 
 def licences(docs: DataFrame, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
     """One row per document and licence found: ``whole`` tells that the document is nothing else."""
     # The table of known texts is written in this module, so its size is fixed.
-    known = F.broadcast(known_licences(docs, texts).drop("length"))
-    lines = F.when(F.contains("text", F.lit("\n")), F.split("text", "\n")).otherwise(F.array().cast("array<string>"))
-    parts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))), F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part"))))
-    found = docs.where("text is not null").select("doc_id", "source", F.explode(parts).alias("at")).select("doc_id", "source", "at.whole", digest(F.col("at.part")).alias("digest"))
+    known = F.broadcast(known_licences(docs, texts))
+    rows = docs.where("text is not null").select("doc_id", "source", F.contains("text", F.lit("\n")).alias("has_lines"), plain_lines(F.col("text")).alias("lines"))
+    part = lambda whole, text: F.struct(F.lit(whole).alias("whole"), text.alias("plain"))
+    whole = F.array(part(True, F.array_join("lines", " ")))
+    parts = F.when(F.col("has_lines"), F.concat(whole, F.transform("lines", lambda line: part(False, line)))).otherwise(whole)
+    found = rows.select("doc_id", "source", F.explode(parts).alias("at")).select("doc_id", "source", "at.whole", digest(F.col("at.plain")).alias("digest"))
     return found.join(known, "digest").select("doc_id", "licence", "whole", "digest")

@@ -37,7 +37,7 @@ ANCHOR = 32
 #: Places at which a string's anchor may begin.
 PLACES = LENGTH - ANCHOR + 1
 #: Surroundings that are sorted together, on average.
-SORTED = 40_000
+SORTED = 20_000
 
 
 def _sliding(x: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -93,6 +93,10 @@ def _surroundings(batches: Iterator[pa.RecordBatch], content: Callable[[np.ndarr
             own = (places >= 0) & (strings[places] == runs[at][:, None])
             first = places[np.arange(len(at)), own.argmax(axis=1)]
             last = places[np.arange(len(at)), PLACES - 1 - own[:, ::-1].argmax(axis=1)]
+            starts = batch["starts"]
+            if pc.any(starts.is_valid()).as_py():
+                asked = [np.isin((first - block.offsets[text])[text == i], starts[block.first_row + i].values.to_numpy()) for i in np.unique(text)]
+                at, text, first, last = (x[np.concatenate(asked)] for x in (at, text, first, last))
             rows = pa.array(block.first_row + text)
             yield pa.RecordBatch.from_pydict({
                 "anchor": pa.array(runs[at].view(np.int64)),
@@ -164,8 +168,9 @@ def _same_document() -> Column:
 
 
 def _near_anchors(docs: DataFrame, places: DataFrame, content: Callable[[np.ndarray], bytes]) -> DataFrame:
-    """The surroundings of the anchors at ``places``."""
-    asked = places.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_set("anchor").alias("repeated"))
+    """The surroundings of the anchors at ``places``, only those with the given starts if ``places`` has any."""
+    starts = F.collect_set("start") if "start" in places.columns else F.lit(None).cast("array<bigint>")
+    asked = places.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_set("anchor").alias("repeated"), starts.alias("starts"))
     rows = docs.join(asked.hint("shuffle_hash"), _same_document()).drop("of_doc", "of_key")
     return rows.mapInArrow(partial(_surroundings, content=content), "anchor bigint, doc_id bigint, text_key bigint, start bigint, end bigint, bytes binary")
 
@@ -184,7 +189,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     near = written(_near_anchors(docs, _with_several(places), _digest), "surroundings")
     kinds = written(near.groupBy("anchor", "bytes").agg(F.min(F.struct("doc_id", "text_key", "start")).alias("earliest")), "kinds")
     copied = near.join(kinds, ["anchor", "bytes"]).where(~F.struct("doc_id", "text_key", "start").eqNullSafe(F.col("earliest")))
-    compared = written(_with_several(kinds).select("anchor", "earliest.doc_id", "earliest.text_key"), "compared")
+    compared = written(_with_several(kinds).select("anchor", "earliest.*"), "compared")
     groups = compared.count() // SORTED + 1
     spans = (
         _near_anchors(docs, compared, np.ndarray.tobytes)

@@ -2,7 +2,7 @@
 
 Lines are normalised (letters in lower case, every digit as 0, nothing else) and hashed.  A line
 found in more than ``max_documents`` different texts of one source is boilerplate and is removed;
-exact copies of a text count once, so copied prose is no boilerplate.  A document that keeps less
+a text and its near copies count once, so copied prose is no boilerplate.  A document that keeps less
 than ``min_left`` of its words is depleted and is rejected.  A document also fails on its own if it
 has fewer than 50 words or if more than half of its words stand in repeated three-word windows.
 
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.near_duplicates import near_duplicate_groups
 from ordermill.llm.tables import packed, unpacked, with_text, written
 from ordermill.llm.textblocks import IS_SPACE, SpanHash, TextBlock, list_array, text_blocks, window_hashes
 
@@ -112,10 +113,17 @@ def profile(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), "text").mapInArrow(_profile, PROFILE)
 
 
-def frequent_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Lines that more than ``max_documents`` different texts of a source hold."""
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """``text_key`` and ``copies``, the group of near copies it belongs to, of each different text."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    return near_duplicate_groups(texts).select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("copies")).distinct()
+
+
+def frequent_lines(profiles: DataFrame, groups: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Lines that more than ``max_documents`` texts of a source hold, near copies counted once."""
+    texts = profiles.where("n_words > 0").dropDuplicates(["source", "text_key"]).join(groups, "text_key")
     return (
-        profiles.select("source", "text_key", F.explode("lines.line").alias("line"))
+        texts.select("source", "copies", F.explode("lines.line").alias("line"))
         .distinct()
         .groupBy("source", "line")
         .agg(F.count(F.lit(1)).alias("n_documents"))
@@ -123,9 +131,9 @@ def frequent_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> D
     )
 
 
-def boilerplate(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def boilerplate(profiles: DataFrame, groups: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """For each different text of a source with frequent lines: those lines and the words they hold."""
-    frequent = frequent_lines(profiles, max_documents).select(
+    frequent = frequent_lines(profiles, groups, max_documents).select(
         F.col("source").alias("of_source"), F.col("line").alias("of_line"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("of_salt")
     )
     lines = (
@@ -148,10 +156,11 @@ def _same_text(source: Column, text_key: Column) -> Column:
 def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
     """Counts and verdict of every document."""
     profiles = written(profile(docs), "text-profiles")
+    groups = written(copy_groups(docs), "copy-groups")
     removed = F.coalesce("words_removed", F.lit(0))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.col("n_words") - removed < min_left * F.col("n_words")
-    return profiles.join(boilerplate(profiles, max_documents), _same_text(F.col("source"), F.col("text_key")), "left").select(
+    return profiles.join(boilerplate(profiles, groups, max_documents), _same_text(F.col("source"), F.col("text_key")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"),
         removed.alias("n_words_removed"), "source", "text_key", "frequent",

@@ -1,5 +1,6 @@
 """Quality counts against a plain statement of them, and line removal on small corpora."""
 
+import random
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 import pyarrow as pa
 
-from ordermill.llm import quality_rules
+from ordermill.llm import near_duplicates, quality_rules
 from ordermill.llm.textblocks import text_blocks
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -57,6 +58,19 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert out[11].text == banner
 
 
+def test_large_group_of_near_copies_leaves_its_original(spark):
+    rng = random.Random(3)
+    lines = [prose(100 + i, 15).split() for i in range(20)]
+    # Made-up edits: one word in a hundred is changed.
+    edited = lambda i: "\n".join(" ".join(f"edit{i}" if rng.random() < 0.01 else w for w in line) for line in lines)
+    original = "\n".join(map(" ".join, lines))
+    rows = [(0, original, "a")] + [(i, edited(i), "a") for i in range(1, 400)] + [(1000 + i, prose(1000 + i), "a") for i in range(40)]
+    good = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert good.count() == len(rows)
+    left = {r.doc_id: r.text for r in near_duplicates.keep_one_of_each_group(good).collect()}
+    assert left == {0: original, **{i: text for i, text, _ in rows[400:]}}
+
+
 def test_clashing_columns_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, prose(1), "x", 3)] * 2, "doc_id bigint, text string, source string, kept int")
     assert [(r.doc_id, r.kept) for r in quality_rules.keep_good(docs).collect()] == [(1, 3)] * 2

@@ -1,7 +1,7 @@
 """Quality rules with cross-document line frequency.
 
 Lines are normalised (letters in lower case, every digit as 0, nothing else) and hashed.  A line
-found in more than ``max_documents`` different texts of one source is boilerplate and is removed;
+found in more than ``max_share`` of the texts of one source, and in three at least, is boilerplate and is removed;
 a text and its near copies count once, so copied prose is no boilerplate.  A document that keeps less
 than ``min_left`` of its words is depleted and is rejected.  A document also fails on its own if it
 has fewer than 50 words or if more than half of its words stand in repeated three-word windows.
@@ -23,7 +23,10 @@ from ordermill.llm.near_duplicates import near_duplicate_groups
 from ordermill.llm.tables import packed, unpacked, with_text, written
 from ordermill.llm.textblocks import IS_SPACE, SpanHash, TextBlock, list_array, text_blocks, window_hashes
 
-MAX_DOCUMENTS = 100
+#: Share of a source's texts that a line may stand in.
+MAX_SHARE = 0.05
+#: Fewer texts than these don't make a line boilerplate, however small the source.
+LEAST_DOCUMENTS = 3
 MIN_LEFT = 0.3
 MIN_WORDS = 50
 #: Shares a frequent line's rows out, however many documents hold it.
@@ -119,21 +122,25 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     return near_duplicate_groups(texts).select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("copies")).distinct()
 
 
-def frequent_lines(profiles: DataFrame, groups: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Lines that more than ``max_documents`` texts of a source hold, near copies counted once."""
+def frequent_lines(profiles: DataFrame, groups: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
+    """Lines that more than ``max_share`` of a source's texts hold, near copies counted once."""
     texts = profiles.where("n_words > 0").dropDuplicates(["source", "text_key"]).join(groups, "text_key")
+    totals = texts.select("source", "copies").distinct().groupBy(F.col("source").alias("of_source")).agg(F.count(F.lit(1)).alias("n_texts"))
     return (
         texts.select("source", "copies", F.explode("lines.line").alias("line"))
         .distinct()
         .groupBy("source", "line")
         .agg(F.count(F.lit(1)).alias("n_documents"))
-        .where(F.col("n_documents") > max_documents)
+        .where(F.col("n_documents") >= LEAST_DOCUMENTS)
+        .join(totals, F.col("source").eqNullSafe(F.col("of_source")))
+        .where(F.col("n_documents") > max_share * F.col("n_texts"))
+        .select("source", "line", "n_documents")
     )
 
 
-def boilerplate(profiles: DataFrame, groups: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def boilerplate(profiles: DataFrame, groups: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
     """For each different text of a source with frequent lines: those lines and the words they hold."""
-    frequent = frequent_lines(profiles, groups, max_documents).select(
+    frequent = frequent_lines(profiles, groups, max_share).select(
         F.col("source").alias("of_source"), F.col("line").alias("of_line"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("of_salt")
     )
     lines = (
@@ -153,14 +160,14 @@ def _same_text(source: Column, text_key: Column) -> Column:
     return source.eqNullSafe(F.col("of_source")) & (text_key == F.col("of_key"))
 
 
-def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+def judge(docs: DataFrame, max_share: float = MAX_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
     """Counts and verdict of every document."""
     profiles = written(profile(docs), "text-profiles")
     groups = written(copy_groups(docs), "copy-groups")
     removed = F.coalesce("words_removed", F.lit(0))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.col("n_words") - removed < min_left * F.col("n_words")
-    return profiles.join(boilerplate(profiles, groups, max_documents), _same_text(F.col("source"), F.col("text_key")), "left").select(
+    return profiles.join(boilerplate(profiles, groups, max_share), _same_text(F.col("source"), F.col("text_key")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"),
         removed.alias("n_words_removed"), "source", "text_key", "frequent",
@@ -186,10 +193,10 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.binary()).cast(pa.string())], ["row", "clean"])
 
 
-def keep_good(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+def keep_good(docs: DataFrame, max_share: float = MAX_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
     """The documents that pass, without their boilerplate lines and otherwise unchanged."""
     verdicts = (
-        judge(docs, max_documents, min_left)
+        judge(docs, max_share, min_left)
         .select(F.col("source").alias("of_source"), F.col("text_key").alias("of_key"), "kept", "frequent")
         .dropDuplicates(["of_source", "of_key"])
         .where("kept")

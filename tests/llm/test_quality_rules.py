@@ -49,10 +49,10 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     rows += [(10, banner, None, "a", 0), (11, banner, "en", "b", 0), (12, None, "en", None, None), (13, "", "en", "a", 0)]
     rows += [(20 + i, prose(77), "en", "a", 0) for i in range(9)]  # copies of one text are no boilerplate
     docs = spark.createDataFrame(rows, DOCS)
-    kept = {r.doc_id: r.kept for r in quality_rules.judge(docs, max_documents=3).collect()}
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(docs).collect()}
     assert kept == {**dict.fromkeys(range(6), True), 10: False, 11: True, 12: False, 13: False, **dict.fromkeys(range(20, 29), True)}
 
-    out = {r.doc_id: r for r in quality_rules.keep_good(docs, max_documents=3).collect()}
+    out = {r.doc_id: r for r in quality_rules.keep_good(docs).collect()}
     assert set(out) == {i for i, k in kept.items() if k}
     assert out[2].text == prose(2) + "\n" and out[2].n_chars == len(prose(2)) + 1
     assert out[11].text == banner
@@ -71,6 +71,18 @@ def test_large_group_of_near_copies_leaves_its_original(spark):
     assert left == {0: original, **{i: text for i, text, _ in rows[400:]}}
 
 
+def test_the_same_share_counts_in_sources_of_any_size(spark):
+    banner = prose(999, 5)
+    sizes = {"small": 30, "large": 3000}
+    # A tenth of each source holds the banner, a twenty-fifth an ordinary short line.
+    text = lambda i: prose(i, 50) + (f"\n{banner}" if i % 10 == 0 else "") + ("\nYes." if i % 25 == 1 else "")
+    rows = [(i, text(i), source) for source, n in sizes.items() for i in range(n)]
+    profiles = quality_rules.profile(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    groups = profiles.select("text_key", profiles.text_key.alias("copies")).distinct()
+    found = {r.source: r.n_documents for r in quality_rules.frequent_lines(profiles, groups).collect()}
+    assert found == {"small": 3, "large": 300}
+
+
 def test_clashing_columns_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, prose(1), "x", 3)] * 2, "doc_id bigint, text string, source string, kept int")
     assert [(r.doc_id, r.kept) for r in quality_rules.keep_good(docs).collect()] == [(1, 3)] * 2

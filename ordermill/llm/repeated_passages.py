@@ -7,9 +7,10 @@ left in the same text.  Strings are judged on the input, not on what is left.
    strings have equal anchors, so only strings with an anchor that occurs twice can repeat.
 2. The surroundings of repeated anchors, all strings with that anchor, are told apart by digest.
    Whoever has the same surroundings as an earlier place repeats them whole.
-3. Where an anchor has different surroundings, the earliest place of each kind sends its bytes.  Their
-   suffixes are sorted by the hash of their first 100 bytes, taken from prefix polynomial hashes, and
-   equal neighbours are compared byte by byte.  All but the earliest are repeats.
+3. Where an anchor has different surroundings, the earliest place of each kind is looked at again if it
+   shares the anchor and 34 bytes before or after it with another; equal strings share one of the two.
+   Each of its strings is grouped by its own digest, so that no group holds what merely has a common
+   anchor.  All places of a string but the earliest are repeats.
 4. The repeats of each text are joined to spans and cut out.
 
 Of texts that are equal as a whole only the first takes part; the others, if long enough, are removed
@@ -36,8 +37,11 @@ LENGTH = 100
 ANCHOR = 32
 #: Places at which a string's anchor may begin.
 PLACES = LENGTH - ANCHOR + 1
-#: Surroundings that are sorted together, on average.
-SORTED = 20_000
+#: A string holds so many bytes at least before or after its anchor.
+HALF = (LENGTH - ANCHOR) // 2
+
+SURROUNDINGS = """offset bigint, left bigint, right bigint, anchor bigint, doc_id bigint, text_key bigint,
+    start bigint, end bigint, bytes binary"""
 
 
 def _sliding(x: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -98,46 +102,36 @@ def _surroundings(batches: Iterator[pa.RecordBatch], content: Callable[[np.ndarr
                 asked = [np.isin((first - block.offsets[text])[text == i], starts[block.first_row + i].values.to_numpy()) for i in np.unique(text)]
                 at, text, first, last = (x[np.concatenate(asked)] for x in (at, text, first, last))
             rows = pa.array(block.first_row + text)
+            spans, end = SpanHash(block.data), last + LENGTH
+            # An odd hash is that of a left half, an even one that of a right half.
+            left = spans(np.maximum(at - HALF, 0), at + ANCHOR) | np.uint64(1)
+            right = spans(at, np.minimum(at + ANCHOR + HALF, len(block.data))) & ~np.uint64(1)
             yield pa.RecordBatch.from_pydict({
+                "offset": pa.array(at - first),
+                "left": pa.array(left.view(np.int64), mask=first > at - HALF),
+                "right": pa.array(right.view(np.int64), mask=end < at + ANCHOR + HALF),
                 "anchor": pa.array(runs[at].view(np.int64)),
                 "doc_id": batch["doc_id"].take(rows),
                 "text_key": batch["text_key"].take(rows),
                 "start": pa.array(first - block.offsets[text]),
-                "end": pa.array(last + LENGTH - block.offsets[text]),
+                "end": pa.array(end - block.offsets[text]),
                 "bytes": pa.array([content(block.data[a : b + LENGTH]) for a, b in zip(first, last)], pa.binary()),
             })
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Spans of strings that an earlier place of the same table holds too."""
-    table = table.sort_by([("doc_id", "ascending"), ("text_key", "ascending"), ("start", "ascending")])
-    # Null ids sort last in Arrow; they come first here.
-    missing = pc.is_null(table["doc_id"])
-    table = pa.concat_tables([table.filter(missing), table.filter(pc.invert(missing))]).combine_chunks()
-    block = next(text_blocks(table["bytes"].combine_chunks(), 1 << 62))
-    sizes = np.diff(block.offsets) - LENGTH + 1
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at, place = block.offsets[row] + step, table["start"].to_numpy()[row] + step
-    key, ids = table["text_key"].to_numpy(), table["doc_id"].fill_null(-1).to_numpy()
-    text = np.append(0, np.cumsum((key[1:] != key[:-1]) | (ids[1:] != ids[:-1])))[row]
-    # A stable sort keeps equal suffixes in the order of the corpus.
-    hashes = SpanHash(block.data)(at, at + LENGTH)
-    order = np.argsort(hashes, kind="stable")
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
-    earliest = np.empty_like(order)
-    earliest[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    found = np.flatnonzero((text != text[earliest]) | (place != place[earliest]))
-    strings = np.lib.stride_tricks.sliding_window_view(block.data, LENGTH)
-    same = [(strings[at[x]] == strings[at[earliest[x]]]).all(axis=1) for x in np.array_split(found, len(found) // 20_000 + 1)]
-    found = found[np.concatenate(same)]
-    begins = np.append(True, (np.diff(found) > 1) | (np.diff(row[found]) > 0))[: len(found)]
-    ends = np.append(begins[1:], True)[: len(found)]
-    rows = pa.array(row[found[begins]])
-    return pa.table({
-        "doc_id": table["doc_id"].take(rows), "text_key": table["text_key"].take(rows),
-        "start": pa.array(place[found[begins]]), "end": pa.array(place[found[ends]] + LENGTH),
-    })
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest and place of every string in the bytes of surroundings."""
+    for batch in batches:
+        for block in text_blocks(batch["bytes"]):
+            sizes = np.diff(block.offsets) - LENGTH + 1
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            data, rows = block.data.tobytes(), pa.array(block.first_row + row)
+            yield pa.RecordBatch.from_pydict({
+                "string": pa.array([_digest(data[a : a + LENGTH]) for a in (block.offsets[row] + step).tolist()], pa.binary()),
+                "doc_id": batch["doc_id"].take(rows), "text_key": batch["text_key"].take(rows),
+                "start": pa.array(batch["start"].to_numpy()[block.first_row + row] + step),
+            })
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +166,7 @@ def _near_anchors(docs: DataFrame, places: DataFrame, content: Callable[[np.ndar
     starts = F.collect_set("start") if "start" in places.columns else F.lit(None).cast("array<bigint>")
     asked = places.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_set("anchor").alias("repeated"), starts.alias("starts"))
     rows = docs.join(asked.hint("shuffle_hash"), _same_document()).drop("of_doc", "of_key")
-    return rows.mapInArrow(partial(_surroundings, content=content), "anchor bigint, doc_id bigint, text_key bigint, start bigint, end bigint, bytes binary")
+    return rows.mapInArrow(partial(_surroundings, content=content), SURROUNDINGS)
 
 
 def _with_several(rows: DataFrame) -> DataFrame:
@@ -180,6 +174,13 @@ def _with_several(rows: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "anchor")
 
 
+def _with_shared_half(kinds: DataFrame) -> DataFrame:
+    """The surroundings that have the anchor and ``HALF`` bytes on one side of it in common with others."""
+    halves = kinds.select("anchor", "offset", "earliest", F.explode(F.array("left", "right")).alias("half")).where("half is not null")
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return halves.join(shared, "half").select("anchor", "earliest").distinct()
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per document: its length, the bytes and spans removed, and the bytes ``kept``."""
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -187,16 +188,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     lists = docs.mapInArrow(_anchor_lists, "doc_id bigint, text_key bigint, anchors array<bigint>").join(firsts, _same_document()).dropDuplicates(["doc_id", "text_key"])
     places = written(lists.select("doc_id", "text_key", F.explode("anchors").alias("anchor")), "anchors")
     near = written(_near_anchors(docs, _with_several(places), _digest), "surroundings")
-    kinds = written(near.groupBy("anchor", "bytes").agg(F.min(F.struct("doc_id", "text_key", "start")).alias("earliest")), "kinds")
-    copied = near.join(kinds, ["anchor", "bytes"]).where(~F.struct("doc_id", "text_key", "start").eqNullSafe(F.col("earliest")))
-    compared = written(_with_several(kinds).select("anchor", "earliest.*"), "compared")
-    groups = compared.count() // SORTED + 1
-    spans = (
-        _near_anchors(docs, compared, np.ndarray.tobytes)
-        .groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
-        .applyInArrow(_repeats, "doc_id bigint, text_key bigint, start bigint, end bigint")
-        .union(copied.select("doc_id", "text_key", "start", "end"))
-    )
+    place = F.struct("doc_id", "text_key", "start")
+    kinds = written(near.groupBy("anchor", "offset", "bytes", "left", "right").agg(F.min(place).alias("earliest")), "kinds")
+    copied = near.join(kinds.select("anchor", "offset", "bytes", "earliest"), ["anchor", "offset", "bytes"]).where(~place.eqNullSafe(F.col("earliest")))
+    compared = written(_with_shared_half(kinds).select("anchor", "earliest.*"), "compared")
+    strings = written(_near_anchors(docs, compared, np.ndarray.tobytes).mapInArrow(_strings, "string binary, doc_id bigint, text_key bigint, start bigint"), "strings")
+    several = strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = strings.join(several, "string").where(~place.eqNullSafe(F.col("earliest")))
+    spans = repeated.select("doc_id", "text_key", "start", (F.col("start") + LENGTH).alias("end")).union(copied.select("doc_id", "text_key", "start", "end"))
     gone = written(spans.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_set(F.struct("start", "end")).alias("gone")), "repeats")
     copies = firsts.select(F.col("of_key").alias("copy_key"), F.col("of_doc").alias("first_id"))
     rows = docs.join(gone, _same_document(), "left").join(copies, F.col("text_key") == F.col("copy_key")).select(

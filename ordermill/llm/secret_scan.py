@@ -1,7 +1,8 @@
 """Secret scan: a random forest removes false positives from the candidates.
 
-Candidates are words with a digit and eight or more characters; of ``name=value`` and ``name: value``
-only the value.  Each is described by its length, its character transitions, how much of it common
+Candidates have eight or more characters.  They are words with a digit, of ``name=value`` only the value,
+and with or without digits keys in a format that issuers publish and values given to a name such as
+``password``, as in ``name=value`` or ``name: value``.  Each is described by its length, its character transitions, how much of it common
 words cover, whether it looks like a path, address or number, and its neighbouring words.  The
 forest is trained on labelled findings, of which it reads ``FINDINGS`` at most.
 
@@ -41,12 +42,24 @@ _EDGES = b"\"'`,;:.!?()[]{}<>"
 _CREDENTIAL = re.compile(rb"pass|pwd|token|secret|key|auth|bearer|credential", re.I)
 #: Formats of keys and tokens that their issuers document.
 _ISSUED = re.compile(rb"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abps]-[\w-]{10,}|sk_live_\w{16,}|AIza[\w-]{35}|eyJ[\w-]+\.[\w-]+\.[\w-]+")
+#: What issued keys begin with.
+_BEGINNINGS = (b"AKIA", b"ASIA", b"ghp_", b"gho_", b"ghu_", b"ghs_", b"ghr_", b"xox", b"sk_live_", b"AIza", b"eyJ")
+#: Ends of names whose values give access, whatever they look like.
+_ACCESS = rb"(?:(?<![a-z])pass|passw(?:or)?d|passphrase|passcode|pwd|secret|token|credentials?|(?:api|access|secret|private|auth|account|master)[_.-]?key)"
+_GIVES_ACCESS = re.compile(_ACCESS + rb"$", re.I)
+_GIVEN = re.compile(rb"""([\w.-]*""" + _ACCESS + rb""")["']?(\s*[=:]+\s*["'(]*)$""", re.I)
+_INSIDE = re.compile(
+    rb"(?<![A-Za-z0-9])(?P<issued>" + _ISSUED.pattern + rb")(?![A-Za-z0-9])"
+    rb"|(?i:" + _ACCESS + rb""")["']?[=:]+(?:["'](?P<quoted>[^"']{8,})|(?P<plain>[^"'].{7,}))""", re.S
+)
+#: Credential names that are words of ordinary prose.
+_ORDINARY = (b"pass", b"secret", b"token", b"credential", b"credentials")
 #: Values that name or count something and give no access.
 _HARMLESS = re.compile(rb"[^@]+@[^@]+\.\w+|[\d.,:/()+-]+|\w+://\S+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|(.)\2{5,}.*|[A-Za-z.,-]*\d{1,4}[.,]?")
 #: Common English syllables and words that secrets don't spell.
 _COMMON = re.compile(rb"the|and|ing|ion|ent|her|for|tha|ter|est|ers|ver|all|with|user|file|test|data|page|item|name|mail|example|version", re.I)
 
-FEATURES = ("length", "switches", "digits", "distinct", "entropy", "covered", "path", "address", "named", "before", "upper")
+FEATURES = ("length", "switches", "digits", "distinct", "entropy", "covered", "path", "address", "named", "before", "upper", "issued")
 
 
 def _classes(value: bytes) -> list[int]:
@@ -66,37 +79,73 @@ def describe(value: bytes, name: bytes, before: bytes) -> list[float]:
         sum(len(m) for m in _COMMON.findall(value)) / n,
         float(value.count(b"/") + value.count(b".") + value.count(b"\\")),
         float(b"@" in value or b"://" in value),
-        float(bool(_CREDENTIAL.search(name))),
+        2.0 if _GIVES_ACCESS.search(name) else float(bool(_CREDENTIAL.search(name))),
         float(bool(_CREDENTIAL.search(before))),
         kinds.count(2) / n,
+        float(bool(_ISSUED.fullmatch(value))),
     ]
 
 
+def _words_to_read(block: TextBlock) -> np.ndarray:
+    """Numbers of the words that have a digit, a colon or an equals sign, follow one of those signs or may be issued."""
+    starts, ends = block.word_starts, block.word_ends
+    is_sign = (block.data == 58) | (block.data == 61)
+    signs = np.append(0, np.cumsum(is_sign | _IS_DIGIT[block.data]))
+    asked = signs[ends] > signs[starts]
+    asked[1:] |= is_sign[ends[:-1] - 1]
+    data = block.data.tobytes()
+    for beginning in _BEGINNINGS:
+        at = data.find(beginning)
+        while at >= 0:
+            asked[np.searchsorted(starts, at, "right") - 1] = True
+            at = data.find(beginning, at + 1)
+    return np.flatnonzero(asked & (ends - starts >= 8))
+
+
+def _parts(word: bytes) -> Iterator[tuple[int, int]]:
+    """Issued keys and values given to credential names, and what stands between them."""
+    last = 0
+    for m in _INSIDE.finditer(word):
+        start, end = m.span(m.lastgroup)
+        yield last, start
+        yield start, end
+        last = end
+    yield last, len(word)
+
+
+def _name_before(text: bytes, value: bytes) -> bytes:
+    """The credential name that ``text`` gives the value to, if it ends so."""
+    given = _GIVEN.search(text[-100:])
+    # Prose has "the secret: patience" too.
+    if not given or (given[1].lower() in _ORDINARY and given[2] == b": " and value.isalpha()):
+        return b""
+    return given[1]
+
+
 def candidates(block: TextBlock) -> Iterator[tuple[int, int, int, bytes, list[float]]]:
     """Text number, first and last byte within the text, value and features of each candidate."""
-    digits = np.append(0, np.cumsum(_IS_DIGIT[block.data]))
     starts, ends = block.word_starts, block.word_ends
-    for w in np.flatnonzero((ends - starts >= 8) & (digits[ends] > digits[starts])).tolist():
+    for w in _words_to_read(block).tolist():
         text = int(np.searchsorted(block.word_offsets, w, "right")) - 1
-        start, first = int(starts[w]), int(block.word_offsets[text])
-        word = block.data[start : ends[w]].tobytes()
-        name = b""
-        if named := _NAMED.match(word):
-            name, value = named[1], named[2]
-            start += named.start(2)
-        else:
-            value = word
-        start += len(value) - len(value.lstrip(_EDGES))
-        value = value.strip(_EDGES)
-        if len(value) >= 8 and re.search(rb"\d", value):
-            before = block.data[starts[max(first, w - 2)] : starts[w]].tobytes()
-            at = start - int(block.offsets[text])
-            yield text, at, at + len(value), value, describe(value, name, before)
+        first = int(block.word_offsets[text])
+        word = block.data[starts[w] : ends[w]].tobytes()
+        before = block.data[starts[max(first, w - 2)] : starts[w]].tobytes()
+        for a, b in _parts(word):
+            start, value = int(starts[w]) + a, word[a:b]
+            name = _name_before(before + word[:a], value)
+            if not name and not _ISSUED.fullmatch(value) and (named := _NAMED.match(value)):
+                name, value = named[1], named[2]
+                start += named.start(2)
+            start += len(value) - len(value.lstrip(_EDGES))
+            value = value.strip(_EDGES)
+            if len(value) >= 8 and (re.search(rb"\d", value) or _GIVES_ACCESS.search(name) or _ISSUED.fullmatch(value)):
+                at = start - int(block.offsets[text])
+                yield text, at, at + len(value), value, describe(value, name, before)
 
 
 def label_by_format(value: bytes, features: list[float]) -> int | None:
     """1 for a secret, 0 for something else, None if the format doesn't tell."""
-    if _ISSUED.fullmatch(value):
+    if features[FEATURES.index("issued")] or features[FEATURES.index("named")] == 2:
         return 1
     if _HARMLESS.fullmatch(value):
         return 0

@@ -1,6 +1,6 @@
 """Licence scan: canonical texts looked up by digest.
 
-Texts are brought to a canonical form: lower case, copyright lines dropped, punctuation and white
+Texts are brought to a canonical form: lower case, copyright lines and a leading title dropped, punctuation and white
 space reduced to single spaces, equivalent spellings unified, years and version marks plain.  The
 digest of a whole canonical text is then joined with the digests of known licence texts and notices.
 A document is looked up as a whole, and so is each of its lines, since a notice is often a line of
@@ -13,6 +13,7 @@ Repeated rows are all reported.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,30 @@ KNOWN = (
     ),
 )
 
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+    above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution. """
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission. """
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+    OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+KNOWN += (("BSD-2-Clause", _BSD_START + _BSD_END), ("BSD-3-Clause", _BSD_START + _BSD_NAMES + _BSD_END))
+#: Long licences are files named by their identifiers.
+KNOWN += tuple((path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "licences").glob("*.txt")))
+
+#: First lines that only name the licence, in plain form.
+TITLE = (
+    r"^(the )?(mit|isc|(new |simplified |modified )?bsd( [23] clause)?|apache|mozilla public|gnu (lesser |affero )?general public) "
+    r"licen[sc]e( mit| isc)?( version)?[ \d]*$"
+)
+
 #: Equivalent spellings in plain text, each pattern (from the start of a word) with what it becomes.
 SPELLINGS = (
     (r"licence", "license"),
@@ -72,7 +97,7 @@ SPELLINGS = (
 )
 
 #: Lines that name a copyright holder.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright\b|\(c\)|©)[^\n]*$"
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright\b(?! (?:notice|holder|owner|law|licen[cs]e))|\(c\)|©)[^\n]*$"
 
 
 def plain_lines(text: Column) -> Column:
@@ -81,6 +106,12 @@ def plain_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def whole_text(lines: Column) -> Column:
+    """Plain lines as one text, without a leading title if more follows."""
+    titled = (F.size(lines) > 1) & F.get(lines, F.lit(0)).rlike(TITLE)
+    return F.array_join(F.when(titled, F.slice(lines, F.lit(2), F.size(lines))).otherwise(lines), " ")
+
+
 def digest(plain: Column) -> Column:
     """The digest of a plain text after its spellings are unified; most texts have none to unify."""
     any_spelling = "|".join(pattern for pattern, _ in SPELLINGS)
@@ -91,7 +122,7 @@ def digest(plain: Column) -> Column:
 def known_licences(like: DataFrame, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
     """``licence`` and ``digest`` of each known text."""
     rows = like.sparkSession.createDataFrame(list(texts), "licence string, known string")
-    plain = rows.select("licence", F.array_join(plain_lines(F.col("known")), " ").alias("plain"))
+    plain = rows.select("licence", whole_text(plain_lines(F.col("known"))).alias("plain"))
     return plain.select("licence", digest(F.col("plain")).alias("digest")).dropDuplicates(["digest"])
 
 
@@ -101,7 +132,7 @@ def licences(docs: DataFrame, texts: tuple[tuple[str, str], ...] = KNOWN) -> Dat
     known = F.broadcast(known_licences(docs, texts))
     rows = docs.where("text is not null").select("doc_id", "source", F.contains("text", F.lit("\n")).alias("has_lines"), plain_lines(F.col("text")).alias("lines"))
     part = lambda whole, text: F.struct(F.lit(whole).alias("whole"), text.alias("plain"))
-    whole = F.array(part(True, F.array_join("lines", " ")))
+    whole = F.array(part(True, whole_text(F.col("lines"))))
     parts = F.when(F.col("has_lines"), F.concat(whole, F.transform("lines", lambda line: part(False, line)))).otherwise(whole)
     found = rows.select("doc_id", "source", F.explode(parts).alias("at")).select("doc_id", "source", "at.whole", digest(F.col("at.plain")).alias("digest"))
     return found.join(known, "digest").select("doc_id", "licence", "whole", "digest")

@@ -6,7 +6,8 @@ insult similar to itself.  Landmarks are words of the training texts that are ty
 mapped by the inverse root of the landmarks' own kernel; a linear support vector machine separates
 these, and a logistic curve turns its margin into a score from 0 to 1.
 
-Only letters of a word count, so marks between them don't hide it.  Words of which less than 40% of
+Only letters of a word count, so marks between them don't hide it; letters that stand alone next to each
+other are joined to one word.  Words of which less than 40% of
 the subsequences occur in any landmark have similarity 0.  Training reads at most about ``TEXTS``
 labelled texts, chosen by a hash of their ids.  Null and empty texts get the score of a text without
 any known word.
@@ -89,8 +90,13 @@ def block_words(block: TextBlock) -> tuple[Words, np.ndarray, np.ndarray]:
     kept = np.append(0, np.cumsum(letters > 0))
     letters = letters[letters > 0]
     starts, ends = kept[block.word_starts], kept[block.word_ends]
+    text = np.searchsorted(block.word_offsets, np.arange(len(starts)), "right") - 1
+    starts, ends, text = (x[ends > starts] for x in (starts, ends, text))
+    alone = ends - starts == 1
+    joins = np.append(False, alone[1:] & alone[:-1] & (text[1:] == text[:-1]))[: len(starts)]
+    starts, ends, text = starts[~joins], ends[~np.append(joins[1:], False)[: len(ends)]], text[~joins]
     _, first, which = np.unique(SpanHash(letters)(starts, ends), return_index=True, return_inverse=True)
-    return Words(letters, starts[first], ends[first]), which, block.word_offsets
+    return Words(letters, starts[first], ends[first]), which, np.searchsorted(text, np.arange(len(block) + 1))
 
 
 class Landmarks:

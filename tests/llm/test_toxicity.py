@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from ordermill.llm import toxicity
+from ordermill.llm.textblocks import text_blocks
 
 INSULTS = ["grumbolt", "snivelkin", "dunderpate"]
 rng = random.Random(8)
@@ -27,6 +30,13 @@ def test_changed_insults_are_found(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in found)
 
 
+def test_letters_standing_alone_are_one_word():
+    (block,) = text_blocks(pa.array(["so g r u m - b o l t said", "x", "y"]))
+    words, which, at = toxicity.block_words(block)
+    found = [bytes(words.letters[a:b] + 96).decode() for a, b in zip(words.starts, words.ends)]
+    assert [found[i] for i in which] == ["so", "grumbolt", "said", "x", "y"] and at.tolist() == [0, 3, 4, 5]
+
+
 def test_training_without_two_labels(spark):
     docs = spark.createDataFrame([(1, "some text", 0), (2, None, None)], "doc_id bigint, text string, toxic int")
     for labelled in (docs, docs.limit(0)):

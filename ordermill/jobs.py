@@ -75,7 +75,7 @@ def _staged_store(spark, folder, label) -> TableStore:
     raw, store = _raw(spark, folder), _store(spark, label)
     with ThreadPoolExecutor(max_workers=3) as pool:
         runs = [
-            pool.submit(_batch_ingest, raw.order_snapshot(), store),
+            pool.submit(_batch_ingest, raw.order_snapshot(), store, RUN_TIME),
             pool.submit(_event_backfill, raw.order_events(), store),
             pool.submit(_upload_ingest, raw.upload_objects(), store),
         ]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import (
-    byte_bpe, exact_search, language_id, licence_scan, near_duplicates, quality_rules, repeated_passages, secret_scan, source_mix, toxicity,
+    byte_bpe, exact_search, filter_audit, language_id, licence_scan, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, source_mix, toxicity,
 )
 from ordermill.llm.tables import documents
 
@@ -73,3 +73,18 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.without_repeats(documents(spark, folder)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order, per language, and what good or toxic text goes with it."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    judged = filter_audit.text_failures(documents(spark, folder)).join(labels, "doc_id", "left")
+    return filter_audit.audit(judged, "ABCDE", ["good", "toxic"])
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens, with a checksum of each piece."""
+    pieces = packing.pack(documents(spark, folder), packing.read_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

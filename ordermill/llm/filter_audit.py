@@ -120,7 +120,7 @@ def audit(judged: DataFrame, filters: Sequence[str], marks: Sequence[str] = ())
     stretches = documents.where("doc_id is not null").sortWithinPartitions("part", "doc_id").mapInArrow(
         run, "part string, earlier long, filter long, " + ", ".join(f"{c} long" for c in counts)
     )
-    totals = stretches.groupBy("part", "earlier", "filter").agg(*(F.sum(c).alias(c) for c in counts))
+    totals = written(stretches.groupBy("part", "earlier", "filter").agg(*(F.sum(c).alias(c) for c in counts)), "filter-totals")
     steps = [
         ("".join(filters[i] for i in order), step + 1, sum(1 << i for i in order[:step]), order[step])
         for order in permutations(range(len(filters)))

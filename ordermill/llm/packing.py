@@ -19,21 +19,23 @@ others, extra columns are ignored, and an empty table gives no rows.  A document
 from __future__ import annotations
 
 import heapq
-import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ordermill.llm.textblocks import text_blocks
+from ordermill.llm.byte_bpe import PATTERN, MergeReplay
 
 #: Pieces are combined when they fill this many windows, or are this many.
 WINDOWS, PIECES = 96, 1024
+#: Characters of a text that is encoded by merge replay.
+LONG_TEXT = 200_000
 _OUTPUT_BYTES = 4 << 20
 
 
@@ -49,12 +51,6 @@ class Piece(NamedTuple):
         return self._replace(ids=self.ids[:n]), self._replace(start=self.start + n, ids=self.ids[n:])
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition of a tokenizer, by default the English byte-level one in TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as definition:
-        return definition.read()
-
-
 def balanced(sizes: np.ndarray, windows: int) -> np.ndarray:
     """A window for each size, so that the windows' sums are nearly equal."""
     merged_into = np.arange(len(sizes))
@@ -153,34 +149,46 @@ def sequences(documents: Iterable[tuple[int, np.ndarray]], length: int) -> Itera
         yield [*_moved(waiting, 1 << size.bit_length() - 1)]
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end: int) -> Iterator[tuple[int, np.ndarray]]:
+class _Encoder:
+    """Token ids of texts, without special tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = ranks
+        self._fast = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _any_length(self) -> MergeReplay:
+        return MergeReplay(self._ranks)
+
+    def __call__(self, text: str) -> np.ndarray:
+        # The library's split pattern overflows its stack on runs of a million blanks.
+        if len(text) > LONG_TEXT:
+            return np.frombuffer(self._any_length.encode([text])[0], "<u4")
+        return self._fast.encode_to_numpy(text)
+
+
+def _tokenised(batches: Iterator[pa.RecordBatch], encode: _Encoder, end: int) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for block in text_blocks(batch["text"]):
-            rows = batch.slice(block.first_row, len(block))
-            texts = [text or "" for text in rows["text"].to_pylist()]
-            for doc_id, found in zip(rows["doc_id"].to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                yield doc_id, np.array([*found.ids, end], "<u4")
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            yield doc_id, np.append(encode(text.as_py() or ""), end).astype("<u4")
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_token: int = 1) -> DataFrame:
+def pack(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, end_token: int = 1) -> DataFrame:
     """One row per piece of a document (``doc_id``, a whole number, and ``text``).
 
-    ``tokenizer`` is the definition of a tokenizer as JSON text.  Names of special tokens in a text are
+    ``ranks`` is the vocabulary of a byte-level BPE tokenizer.  Names of special tokens in a text are
     ordinary text, and ``end_token`` ends each document.  ``ids`` holds the piece's token ids as
     little-endian 32-bit integers; they start at place ``start`` of the document's ``doc_tokens`` ids
     and at ``offset`` of sequence ``sequence_id``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = Tokenizer.from_str(shared.value)
-        encoder.encode_special_tokens = True
         rows, size = [], 0
         first = TaskContext.get().partitionId() << 33
-        for number, sequence in enumerate(sequences(_tokenised(batches, encoder, end_token), length), first):
+        for number, sequence in enumerate(sequences(_tokenised(batches, _Encoder(shared.value), end_token), length), first):
             offset = 0
             for piece in sequence:
                 ids = piece.ids

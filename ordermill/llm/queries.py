@@ -86,5 +86,5 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens, with a checksum of each piece."""
-    pieces = packing.pack(documents(spark, folder), packing.read_tokenizer())
+    pieces = packing.pack(documents(spark, folder), byte_bpe.read_ranks())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -1,11 +1,12 @@
 """Packed sequences give back every document, and hold next to no padding."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from ordermill.llm import packing
+from ordermill.llm import byte_bpe, packing
 
 
 def test_windows_are_nearly_equal():
@@ -26,12 +27,12 @@ def test_more_windows_if_one_gets_too_much():
 def test_sequences_hold_every_token_once(spark):
     random = np.random.default_rng(1)
     texts = [" ".join(map(str, random.integers(0, 10**6, n))) for n in random.integers(0, 900, 400)]
-    texts += [None, "", "<|endoftext|>", "é\n" * 40_000, texts[0]]
+    texts += [None, "", "<|endoftext|>", "é\n" * 40_000, " " * 199_999, "\n" * 300_000 + "^" * 300_000, texts[0]]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id int, text string, length int").repartition(3)
-    definition = packing.read_tokenizer()
-    pieces = packing.pack(docs, definition).collect()
+    ranks = byte_bpe.read_ranks()
+    pieces = packing.pack(docs, ranks).collect()
 
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     of_document, of_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -49,4 +50,4 @@ def test_sequences_hold_every_token_once(spark):
         assert [p.offset for p in found] == [0, *np.cumsum([p.length for p in found])[:-1]]
         size = sum(p.length for p in found)
         assert size == 2048 or size < 2048 and size & (size - 1) == 0
-    assert packing.pack(docs.limit(0), definition).count() == 0
+    assert packing.pack(docs.limit(0), ranks).count() == 0

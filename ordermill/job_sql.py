@@ -555,3 +555,96 @@ SELECT s.order_id, s.order_status AS snapshot_status, c.order_status AS curated_
 FROM ({BATCH_STAGING}) s JOIN ({ORDERS_ENRICHED}) c USING (order_id)
 WHERE s.order_status IS DISTINCT FROM c.order_status OR s.order_total IS DISTINCT FROM c.order_total
 """
+
+STREAM_HANDOVER = STREAM_STAGING
+
+# Every report by itself: the orders known when it ran, each in its latest version.
+_LATE_ROUTES = f"SELECT {_CANONICAL} FROM ({STREAM_STAGING}) UNION ALL SELECT {_CANONICAL} FROM ({UPLOAD_STAGING})"
+SALES_RESTATEMENT = f"""
+WITH staged AS MATERIALIZED ({_LATE_ROUTES}),
+days AS (SELECT DISTINCT order_date AS day FROM staged),
+first_report AS (
+  SELECT day AS order_date, count(*) AS orders, sum(order_total) AS revenue FROM (
+    SELECT * FROM days JOIN staged ON ingested_at <= day + INTERVAL 26 HOUR
+    QUALIFY row_number() OVER (PARTITION BY day, order_id ORDER BY {_CURATED_ORDER}) = 1
+  ) WHERE order_date = day AND order_status <> 'CANCELLED' GROUP BY day
+),
+final_report AS (
+  SELECT order_date, count(*) AS orders, sum(order_total) AS revenue FROM (
+    SELECT * FROM staged QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {_CURATED_ORDER}) = 1
+  ) WHERE order_status <> 'CANCELLED' GROUP BY order_date
+)
+SELECT order_date, coalesce(a.orders, 0) AS first_orders, CAST(coalesce(a.revenue, 0) AS DECIMAL(28,2)) AS first_revenue,
+       coalesce(b.orders, 0) AS final_orders, CAST(coalesce(b.revenue, 0) AS DECIMAL(28,2)) AS final_revenue,
+       CAST(coalesce(b.revenue, 0) - coalesce(a.revenue, 0) AS DECIMAL(28,2)) AS revenue_change
+FROM first_report a FULL JOIN final_report b USING (order_date)
+"""
+
+ORDER_STATUS_HISTORY = f"""
+WITH reports AS (
+  SELECT order_id, updated_at, max(list_position(['PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED'], order_status)) AS progress
+  FROM (
+    SELECT order_id, order_status, updated_at AT TIME ZONE 'UTC' AS updated_at FROM ({BATCH_VALID})
+    UNION ALL SELECT order_id, order_status, updated_at FROM ({STREAM_STAGING})
+    UNION ALL SELECT order_id, order_status, updated_at FROM ({UPLOAD_STAGING})
+  ) WHERE order_id IS NOT NULL AND updated_at IS NOT NULL AND order_status IN {_STATUS_LIST}
+  GROUP BY ALL
+),
+changes AS (
+  SELECT * FROM reports
+  QUALIFY progress IS DISTINCT FROM lag(progress) OVER (PARTITION BY order_id ORDER BY updated_at)
+)
+SELECT order_id, ['PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED'][progress] AS order_status, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to
+FROM changes
+"""
+
+FULFILMENT_FUNNEL = f"""
+WITH history AS MATERIALIZED ({ORDER_STATUS_HISTORY}),
+placed AS (SELECT order_id, min(valid_from) AS placed_at FROM history WHERE order_status = 'PLACED' GROUP BY order_id),
+orders AS (
+  SELECT order_id, placed_at, bool_or(order_status = 'SHIPPED') AS shipped, bool_or(order_status = 'CANCELLED') AS cancelled,
+         min(valid_from) FILTER (WHERE order_status = 'DELIVERED') AS delivered_at
+  FROM history JOIN placed USING (order_id) WHERE valid_from >= placed_at GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', placed_at) AS DATE) AS placed_month, count(*) AS placed, count(*) FILTER (WHERE shipped) AS shipped,
+       count(delivered_at) AS delivered, count(*) FILTER (WHERE cancelled) AS cancelled,
+       median(epoch_us(delivered_at) - epoch_us(placed_at)) / 3600000000 AS median_delivery_hours
+FROM orders GROUP BY 1
+"""
+
+CUSTOMER_COHORTS = f"""
+WITH orders AS MATERIALIZED (
+  SELECT customer_id, date_trunc('month', order_date) AS month, order_total
+  FROM ({EXCLUDE_CANCELLED}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM orders GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_customers, count(*) AS orders, CAST(sum(order_total) AS DECIMAL(28,2)) AS revenue
+FROM orders JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+SALES_CUBE = f"""
+SELECT CAST(month AS DATE) AS month, region, category, grouping(month) = 1 AS all_months, grouping(region) = 1 AS all_regions,
+       grouping(category) = 1 AS all_categories, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(order_total) AS DECIMAL(28,2)) AS revenue
+FROM (
+  SELECT date_trunc('month', order_date) AS month, region, category, customer_id, quantity, order_total
+  FROM ({EXCLUDE_CANCELLED}) LEFT JOIN product_catalog USING (product_id)
+) GROUP BY CUBE (month, region, category)
+"""
+
+STREAM_LOOKUP_LATENCY = f"""
+WITH waits AS (
+  SELECT c.batch_id, (epoch_us(c.committed_at) - epoch_us(m.publish_time)) // 1000 AS ms,
+         row_number() OVER (PARTITION BY c.batch_id ORDER BY epoch_us(c.committed_at) - epoch_us(m.publish_time)) AS place,
+         count(*) OVER (PARTITION BY c.batch_id) AS n
+  FROM (SELECT DISTINCT ON (message_id) * FROM lookup_commits ORDER BY message_id, committed_at, batch_id) c
+  JOIN (SELECT * FROM ({EVENT_VALIDATED}) WHERE reject_reason IS NULL AND json_extract_string(j, '$.customer_id') IS NOT NULL) m
+  USING (message_id)
+)
+SELECT batch_id, count(*) AS messages, min(ms) FILTER (WHERE place >= 0.5 * n) AS p50_ms,
+       min(ms) FILTER (WHERE place >= 0.95 * n) AS p95_ms, max(ms) AS max_ms
+FROM waits GROUP BY batch_id
+"""

@@ -19,14 +19,18 @@ from ordermill.operators import audits as A
 from ordermill.operators import batch_rules as B
 from ordermill.operators import csv_rules as C
 from ordermill.operators import event_rules as E
+from ordermill.operators import history as H
 from ordermill.operators import models as M
+from ordermill.operators.cube import sales_cube as _sales_cube
+from ordermill.operators.customers import customer_cohorts as _customer_cohorts
 from ordermill.operators.dedup import dedup_latest_update as _dedup
 from ordermill.operators.enrich import batch_enrich as _batch_enrich
 from ordermill.operators.enrich import lookup_rows as _lookup_rows
+from ordermill.operators.latency import stream_lookup_latency as _stream_lookup_latency
 from ordermill.plans import layout as L
 from ordermill.plans.batch import batch_ingest as _batch_ingest, batch_staging_rows
 from ordermill.plans.events import event_backfill as _event_backfill
-from ordermill.plans.events import rejected_messages, stream_staging_rows
+from ordermill.plans.events import accepted_rows, rejected_messages, stream_staging_rows
 from ordermill.plans.refresh import (
     incremental_orders_enriched,
     read_orders_enriched,
@@ -57,6 +61,9 @@ RUN_TIME = datetime(2027, 1, 1, 2, 0, tzinfo=timezone.utc)
 # Split point for the incremental merge of the curated table.
 DEFAULT_MERGE_CUTOFF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
+# Until then messages come from a backfill, from then on from the stream.
+DEFAULT_CUTOVER = datetime(2026, 7, 1, tzinfo=timezone.utc)
+
 
 def _raw(spark, folder) -> RawTables:
     return RawTables(spark, folder)
@@ -244,6 +251,21 @@ def stream_dual_write(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_lookup(store)
 
 
+def stream_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Load past messages in one batch, let the stream take over on the same tables, then load them again.
+
+    The stream starts with a new checkpoint and meets the past messages as well.  Nothing is lost or
+    repeated in the staging table returned.
+    """
+    store = _store(spark, "stream-handover")
+    messages = _raw(spark, folder).order_events()
+    past = messages.where(F.col("publish_time") < F.lit(DEFAULT_CUTOVER))
+    _event_backfill(past, store)
+    S.await_all(S.stream_ingest(_message_stream(spark, folder), store, f"{store.root}/_checkpoints", dual_write=True))
+    _event_backfill(past, store)
+    return store.read(L.STREAM_STAGING, CANONICAL)
+
+
 def stream_restart(spark: SparkSession, folder: str, stop_after_batches: int = 2) -> DataFrame:
     """Stop the ingest after a few micro-batches, restart on its checkpoint, let it finish."""
     store = _store(spark, "stream-restart")
@@ -474,6 +496,48 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# -- analyses -----------------------------------------------------------------
+def _upload_rows(spark, folder) -> DataFrame:
+    return upload_staging_rows(C.checked_files(_pending(spark, folder)))
+
+
+def sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far late messages and uploads changed each day's sales after its first nightly report."""
+    streamed = stream_staging_rows(_raw(spark, folder).order_events())
+    return H.sales_restatement(streamed.unionByName(_upload_rows(spark, folder)))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every order over all three routes, written as a table."""
+    raw = _raw(spark, folder)
+    routes = [B.batch_quality_filter(raw.order_snapshot()), accepted_rows(raw.order_events()), _upload_rows(spark, folder)]
+    snapshot, streamed, uploaded = (rows.select("order_id", "order_status", "updated_at") for rows in routes)
+    history = H.order_status_history(snapshot.unionByName(streamed).unionByName(uploaded))
+    return _store(spark, "order-status-history").replace(history, L.ORDER_STATUS_HISTORY)
+
+
+def fulfilment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of placing: orders shipped, delivered and cancelled, and the median time to delivery."""
+    return H.fulfilment_funnel(order_status_history(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return _customer_cohorts(_curated(spark, folder, "customer-cohorts")[1])
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by month, region and category with every subtotal."""
+    facts = _curated(spark, folder, "sales-cube")[1]
+    return _sales_cube(M.fact_orders(facts), M.dim_product(_raw(spark, folder).product_catalog()))
+
+
+def stream_lookup_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: how long its messages took from publishing until the lookup showed them."""
+    raw = _raw(spark, folder)
+    return _stream_lookup_latency(accepted_rows(raw.order_events()), raw.lookup_commits())
+
+
 def ingest_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Per route: inputs = accepted + rejected + superseded."""
     raw = _raw(spark, folder)

@@ -14,6 +14,7 @@ STREAM_REJECT_COUNTS = "monitoring/stream_reject_counts"
 STREAM_STAGING_COUNTS = "monitoring/stream_staging_counts"
 
 ORDERS_ENRICHED = "curated/orders_enriched"
+ORDER_STATUS_HISTORY = "curated/order_status_history"
 DAILY_SALES_BY_REGION = "curated/daily_sales_by_region"
 TOP_PRODUCTS_BY_REVENUE = "curated/top_products_by_revenue"
 CUSTOMER_LIFETIME_VALUE = "curated/customer_lifetime_value"

@@ -41,6 +41,13 @@ MESSAGES = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+# What the writer of the lookup logs: which batch handled a message, and when that could be read.
+LOOKUP_COMMITS = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 # One row per write notification of the upload bucket.
 UPLOAD_OBJECTS = T.StructType([
     T.StructField("object_name", T.StringType()),

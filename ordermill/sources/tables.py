@@ -13,7 +13,8 @@ class RawTables:
     ``order_snapshot`` is a full read of the source database table,
     ``order_events`` the messages of the order topic, ``upload_objects`` the
     write notifications of the upload bucket with each file's content, and
-    ``product_catalog`` the products offered.
+    ``product_catalog`` the products offered.  ``lookup_commits`` is the log of
+    the writer that keeps the customer-per-day lookup.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,13 +38,12 @@ class RawTables:
     def order_events(self) -> DataFrame:
         return self._read("order_events", S.MESSAGES)
 
+    def lookup_commits(self) -> DataFrame:
+        return self._read("lookup_commits", S.LOOKUP_COMMITS)
+
     def upload_objects(self) -> DataFrame:
         return self._read("upload_objects", S.UPLOAD_OBJECTS)
 
     def product_catalog(self) -> DataFrame:
         return self._read("product_catalog", S.PRODUCT_CATALOG)
 
-
-def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored row of the source orders table with its nine declared columns."""
-    return RawTables(spark, folder).order_snapshot()

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("order_snapshot", "order_events", "upload_objects", "product_catalog")
+RAW_TABLES = ("order_snapshot", "order_events", "upload_objects", "product_catalog", "lookup_commits")
 
 
 def data_dir(scale: str) -> str:

@@ -20,6 +20,8 @@ JOBS = [
     "dim_customer", "dim_product", "category_revenue", "source_row_counts", "refresh_models",
     "orders_enriched_merge", "curated_key_audit", "curated_source_mix", "revenue_reconciliation",
     "ingest_balance", "upload_partner_quality", "snapshot_drift",
+    "stream_handover", "sales_restatement", "order_status_history", "fulfilment_funnel", "customer_cohorts", "sales_cube",
+    "stream_lookup_latency",
 ]
 
 

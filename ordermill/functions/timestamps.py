@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Stream event time: 'YYYY-MM-DDTHH:MM:SS', optional fraction, UTC marker.
 STREAM_EVENT_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|\\+00:00)\\z"
 
+# The same with a space for the 'T', and any UTC offset or none.
+ZONED_EVENT_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\\z"
+
 # Date and time with 'T' or a space between, optional seconds and fraction,
 # and an optional 'Z' or +/-HH:MM offset.  Compact forms such as
 # 20260301T100000Z and slashed dates do not match.

@@ -648,3 +648,43 @@ SELECT batch_id, count(*) AS messages, min(ms) FILTER (WHERE place >= 0.5 * n) A
        min(ms) FILTER (WHERE place >= 0.95 * n) AS p95_ms, max(ms) AS max_ms
 FROM waits GROUP BY batch_id
 """
+
+_ZONED_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
+REJECT_REPLAY = f"""
+SELECT json_extract_string(j, '$.order_id') AS order_id, json_extract_string(j, '$.customer_id') AS customer_id,
+       json_extract_string(j, '$.product_id') AS product_id, q AS quantity, p AS unit_price,
+       CAST(round(q * p, 2) AS DECIMAL(18,2)) AS order_total, st AS order_status, json_extract_string(j, '$.region') AS region,
+       t AS created_at, t AS updated_at, CAST(t AS DATE) AS order_date, 'streaming' AS source, publish_time AT TIME ZONE 'UTC' AS ingested_at
+FROM (SELECT *, {_instant(_EVENT_TEXT, _ZONED_TIME)} AS t FROM ({EVENT_VALIDATED}) WHERE reject_reason = 'bad_timestamp')
+WHERE t IS NOT NULL
+"""
+
+UPLOAD_COMPACTION = f"SELECT order_date, count(*) AS row_count, 1 AS files FROM ({UPLOAD_STAGING}) GROUP BY order_date"
+
+_COLUMN_NAMES = f"string_split('{_CANONICAL}', ', ')"
+ENSURE_TABLES = f"""
+SELECT 'raw_orders_batch' AS table_name, true AS created, 0 AS row_count, {_COLUMN_NAMES} AS column_names
+UNION ALL SELECT 'raw_orders_streaming', true, 0, {_COLUMN_NAMES}
+UNION ALL SELECT 'raw_orders_uploads', false, (SELECT count(*) FROM ({UPLOAD_STAGING})), {_COLUMN_NAMES}
+"""
+
+_SALES_COLUMNS = "'order_count', 'units', 'revenue'"
+_LAYER_TABLES = {
+    "staging.raw_orders_batch": (BATCH_STAGING, _COLUMN_NAMES),
+    "staging.raw_orders_streaming": (STREAM_STAGING, _COLUMN_NAMES),
+    "staging.raw_orders_uploads": (UPLOAD_STAGING, _COLUMN_NAMES),
+    "curated.orders_enriched": (ORDERS_ENRICHED, _COLUMN_NAMES),
+    "curated.daily_sales_by_region": (DAILY_SALES_BY_REGION, f"['order_date', 'region', {_SALES_COLUMNS}]"),
+    "curated.top_products_by_revenue": (TOP_PRODUCTS_BY_REVENUE, "['product_id', 'units', 'revenue']"),
+    "curated.customer_lifetime_value": (
+        CUSTOMER_LIFETIME_VALUE, "['customer_id', 'order_count', 'units', 'lifetime_value', 'first_order_date', 'last_order_date']"
+    ),
+    "marts.dim_customer": (DIM_CUSTOMER, "['customer_id', 'first_order_date', 'last_order_date', 'order_count', 'lifetime_value']"),
+    "marts.dim_product": (DIM_PRODUCT, "['product_id', 'product_name', 'category', 'list_price']"),
+    "marts.fact_orders": (FACT_ORDERS, _COLUMN_NAMES),
+    "marts.agg_daily_sales": (AGG_DAILY_SALES, f"['order_date', {_SALES_COLUMNS}]"),
+}
+LAYER_TABLE_SCAN = " UNION ALL ".join(
+    f"SELECT '{name.split('.')[0]}' AS layer, '{name.split('.')[1]}' AS table_name, count(*) AS row_count, {columns} AS column_names FROM ({rows})"
+    for name, (rows, columns) in _LAYER_TABLES.items()
+)

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.timestamps import utc_date
 from ordermill.operators import audits as A
 from ordermill.operators import batch_rules as B
 from ordermill.operators import csv_rules as C
@@ -30,7 +32,9 @@ from ordermill.operators.latency import stream_lookup_latency as _stream_lookup_
 from ordermill.plans import layout as L
 from ordermill.plans.batch import batch_ingest as _batch_ingest, batch_staging_rows
 from ordermill.plans.events import event_backfill as _event_backfill
-from ordermill.plans.events import accepted_rows, rejected_messages, stream_staging_rows
+from ordermill.plans.events import accepted_rows, rejected_messages, replay_rejects, stream_staging_rows
+from ordermill.plans.names import NAMED_TABLES, name_table, sql_name
+from ordermill.plans.staging import STAGING_TABLES, ensure_staging_tables, read_staging
 from ordermill.plans.refresh import (
     incremental_orders_enriched,
     read_orders_enriched,
@@ -40,10 +44,12 @@ from ordermill.plans.refresh import (
 )
 from ordermill.plans.uploads import (
     LEDGER_SCHEMA,
+    merge_uploads,
     read_quarantine_log,
     read_upload_staging,
     read_verdicts,
     upload_ingest as _upload_ingest,
+    upload_partition_files,
     upload_staging_rows,
 )
 from ordermill.schema import CANONICAL, MESSAGES
@@ -69,17 +75,17 @@ def _raw(spark, folder) -> RawTables:
     return RawTables(spark, folder)
 
 
-def _store(spark, label) -> TableStore:
-    return TableStore(spark, new_workspace(spark, label))
+def _store(spark, label, on_change=None) -> TableStore:
+    return TableStore(spark, new_workspace(spark, label), on_change)
 
 
-def _staged_store(spark, folder, label) -> TableStore:
+def _staged_store(spark, folder, label, on_change=None) -> TableStore:
     """A fresh store holding the three staging tables of the raw tables.
 
     The three routes are independent, so their jobs are submitted together
     and share the cluster instead of waiting on each other.
     """
-    raw, store = _raw(spark, folder), _store(spark, label)
+    raw, store = _raw(spark, folder), _store(spark, label, on_change)
     with ThreadPoolExecutor(max_workers=3) as pool:
         runs = [
             pool.submit(_batch_ingest, raw.order_snapshot(), store, RUN_TIME),
@@ -91,6 +97,16 @@ def _staged_store(spark, folder, label) -> TableStore:
     return store
 
 
+def _table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Layer, name, number of rows and columns of each table."""
+    def size(name, rows):
+        layer, table = name.split("/")
+        return rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count", F.array(*map(F.lit, rows.columns)).alias("column_names")
+        )
+    return reduce(DataFrame.unionByName, (size(name, rows) for name, rows in tables.items()))
+
+
 def _curated(spark, folder, label):
     store = _staged_store(spark, folder, label)
     return store, write_orders_enriched(store)
@@ -296,6 +312,11 @@ def stream_staging_counts(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(L.STREAM_STAGING_COUNTS)
 
 
+def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Move messages that the stream refused only for their time zone to the staging table."""
+    return replay_rejects(_run_stream_ingest(spark, folder, "reject-replay"))
+
+
 # -- upload route -------------------------------------------------------------
 def _pending(spark, folder):
     return U.pending_uploads(_raw(spark, folder).upload_objects(), None)
@@ -378,6 +399,26 @@ def partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
     return read_upload_staging(store).groupBy("order_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def upload_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the uploads month by month, then merge the files that the runs left per order date."""
+    store, objects = _store(spark, "upload-compaction"), _raw(spark, folder).upload_objects()
+    month = F.trunc(utc_date(F.col("uploaded_at")), "month")
+    for row in objects.select(month.alias("month")).distinct().orderBy("month").collect():
+        _upload_ingest(objects.where(month == F.lit(row.month)), store)
+    merge_uploads(store)
+    return upload_partition_files(store)
+
+
+def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the staging tables that a store with uploads alone lacks, and again, which changes nothing."""
+    store = _run_upload_ingest(spark, folder, "ensure-tables")
+    created = ensure_staging_tables(store)
+    ensure_staging_tables(store)
+    return _table_sizes({name: read_staging(store, name) for name in STAGING_TABLES}).select(
+        "table_name", F.concat_ws("/", "layer", "table_name").isin(created).alias("created"), "row_count", "column_names"
+    )
+
+
 # -- curated and marts --------------------------------------------------------
 def union_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Bag union of the three staging tables."""
@@ -466,6 +507,13 @@ def refresh_models(spark: SparkSession, folder: str) -> DataFrame:
     return _refresh_models(store, _raw(spark, folder).product_catalog())
 
 
+def layer_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and columns of every stored table, read in SQL by its name after a refresh."""
+    store = _staged_store(spark, folder, "layer-table-scan", name_table)
+    _refresh_models(store, _raw(spark, folder).product_catalog())
+    return _table_sizes({name: spark.table(sql_name(name)) for name in NAMED_TABLES})
+
+
 def orders_enriched_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Build the curated table from rows before a cutoff, then merge the later rows into it."""
     store = _staged_store(spark, folder, "orders-enriched-merge")

@@ -75,7 +75,7 @@ def event_parse(messages: DataFrame) -> DataFrame:
     return distinct_messages(parsed)
 
 
-def with_validation(parsed: DataFrame) -> DataFrame:
+def with_validation(parsed: DataFrame, time_pattern: str = STREAM_EVENT_TIME) -> DataFrame:
     """Add the stream's converted fields and ``reject_reason`` (NULL when accepted).
 
     Rule order: bad_quantity, bad_price, nonpositive_quantity, bad_status,
@@ -85,7 +85,7 @@ def with_validation(parsed: DataFrame) -> DataFrame:
     quantity = J.whole_quantity(J.field(doc, "quantity"))
     price = J.finite_price(J.field(doc, "unit_price"))
     status = J.string_value(J.field(doc, "order_status"))
-    event_time = parse_instant(J.string_value(J.field(doc, "event_timestamp")), STREAM_EVENT_TIME)
+    event_time = parse_instant(J.string_value(J.field(doc, "event_timestamp")), time_pattern)
     staged = parsed.withColumns({
         "_quantity": quantity, "_price": price, "_status": status, "_event_time": event_time,
     })
@@ -101,9 +101,9 @@ def with_validation(parsed: DataFrame) -> DataFrame:
     return staged.withColumn("reject_reason", reason)
 
 
-def validated_messages(messages: DataFrame) -> DataFrame:
+def validated_messages(messages: DataFrame, time_pattern: str = STREAM_EVENT_TIME) -> DataFrame:
     """Messages (not deduplicated here) with parse and validation columns."""
-    return with_validation(with_parse(messages))
+    return with_validation(with_parse(messages), time_pattern)
 
 
 def event_validate(messages: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.functions.timestamps import STREAM_EVENT_TIME, ZONED_EVENT_TIME
 from ordermill.operators.enrich import event_enrich, lookup_rows
 from ordermill.operators.event_rules import validated_messages
 from ordermill.operators.select import rows_where
-from ordermill.plans.layout import EVENT_REJECTS, LOOKUP_LOG, STREAM_STAGING
-from ordermill.schema import CANONICAL
+from ordermill.plans.layout import EVENT_REJECTS, LOOKUP_LOG, RECOVERED_MESSAGES, REPLAYED_ROWS, STREAM_STAGING
+from ordermill.schema import CANONICAL, conform
 from ordermill.sinks.tables import TableStore
 from ordermill.sources.events import distinct_messages
 
@@ -36,12 +37,13 @@ def fail_on_reject(validated: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(messages: DataFrame, on_error: str = "reject") -> DataFrame:
+def accepted_rows(messages: DataFrame, on_error: str = "reject", event_time: str = STREAM_EVENT_TIME) -> DataFrame:
     """Canonical rows of accepted messages with their message_id (redeliveries not yet removed).
 
     ``on_error="fail"`` stops the job at the first bad message instead.
+    ``event_time`` is the pattern that event times must match.
     """
-    validated = validated_messages(messages)
+    validated = validated_messages(messages, event_time)
     if on_error == "fail":
         validated = fail_on_reject(validated)
     shaped = event_enrich(validated, keep=("message_id", "reject_reason"))
@@ -89,7 +91,8 @@ def add_messages(messages: DataFrame, store: TableStore, tables: Collection[str]
         if STREAM_STAGING in tables:
             store.append_new(staged, STREAM_STAGING, "message_id")
         if EVENT_REJECTS in tables:
-            rejects = rows_where(kept, F.col("reject_reason").isNotNull(), REJECTS_COLUMNS)
+            published = F.col("ingested_at").alias("publish_time")
+            rejects = rows_where(kept, F.col("reject_reason").isNotNull(), [*REJECTS_COLUMNS, published])
             store.append_new(distinct_messages(rejects), EVENT_REJECTS, "message_id")
         if LOOKUP_LOG in tables:
             # Repeated rows do no harm here: readers take the latest of each key.
@@ -102,3 +105,25 @@ def event_backfill(messages: DataFrame, store: TableStore) -> DataFrame:
     """Add the whole message table's staging rows and rejects; returns the staging table."""
     add_messages(messages, store, (STREAM_STAGING, EVENT_REJECTS))
     return store.read(STREAM_STAGING, CANONICAL)
+
+
+def read_rejects(store: TableStore) -> DataFrame:
+    """Rejected messages that were not recovered since: id, payload, reason and publish_time."""
+    rejects = store.read(EVENT_REJECTS)
+    if store.exists(RECOVERED_MESSAGES):
+        rejects = rejects.join(store.read(RECOVERED_MESSAGES), "message_id", "left_anti")
+    return rejects
+
+
+def replay_rejects(store: TableStore) -> DataFrame:
+    """Move messages refused only for their time zone to the staging table; returns the rows moved.
+
+    Any UTC offset is accepted now, and a time without one is UTC.  The rows are first added to the
+    staging table, which takes no message twice, and then taken out of the rejects by noting their ids.
+    A replay that stops in between is completed by the next one; after that, nothing is left to move.
+    """
+    refused = read_rejects(store).where("reject_reason = 'bad_timestamp'").drop("reject_reason")
+    moved = store.replace(distinct_messages(accepted_rows(refused, event_time=ZONED_EVENT_TIME)), REPLAYED_ROWS)
+    store.append_new(moved, STREAM_STAGING, "message_id")
+    store.append(moved.select("message_id"), RECOVERED_MESSAGES)
+    return conform(moved)

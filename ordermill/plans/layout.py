@@ -4,8 +4,11 @@ BATCH_STAGING = "staging/raw_orders_batch"
 STREAM_STAGING = "staging/raw_orders_streaming"
 UPLOAD_STAGING = "staging/raw_orders_uploads"
 EVENT_REJECTS = "staging/event_rejects"
+RECOVERED_MESSAGES = "ops/recovered_messages"
+REPLAYED_ROWS = "ops/replayed_rows"
 
 UPLOAD_LEDGER = "ops/upload_ledger"
+UPLOAD_MERGES = "ops/upload_merges"
 UPLOAD_VERDICTS = "ops/upload_verdicts"
 QUARANTINE = "ops/upload_quarantine"
 

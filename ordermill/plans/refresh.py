@@ -71,19 +71,15 @@ def refresh_models(store: TableStore, catalog: DataFrame) -> DataFrame:
 def merge_orders_enriched(store: TableStore, increment: DataFrame) -> DataFrame:
     """Upsert newly staged rows into the stored curated table by order_id.
 
-    Only orders the increment names are re-ranked: their stored row and the
-    new rows compete under the curated order, everything else is carried
-    over unchanged.  The result is written as the table's new snapshot.
-    NULL order ids are matched null-safely, as one group.
+    Each stored row competes with the new rows of its order under the curated
+    ranking; an order without new rows keeps its own.  One ranking of both
+    does that in a single shuffle of one row per order and the new rows,
+    while a rebuild would read and rank every version ever staged.  The
+    result is written as the table's new snapshot.
     """
     current = read_orders_enriched(store)
-    incoming = latest_per_key(increment.select(*current.columns), "order_id", CURATED_VERSION_ORDER)
-    keys = incoming.select(F.col("order_id").alias("_key")).distinct()
-    touched = F.col("order_id").eqNullSafe(F.col("_key"))
-    untouched = current.join(keys, touched, "left_anti")
-    contested = current.join(keys, touched, "left_semi").unionByName(incoming)
-    winners = latest_per_key(contested, "order_id", CURATED_VERSION_ORDER)
-    return store.replace(untouched.unionByName(winners), L.ORDERS_ENRICHED)
+    contested = current.unionByName(increment.select(*current.columns))
+    return store.replace(latest_per_key(contested, "order_id", CURATED_VERSION_ORDER), L.ORDERS_ENRICHED)
 
 
 def incremental_orders_enriched(store: TableStore, cutoff: datetime) -> DataFrame:

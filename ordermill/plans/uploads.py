@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections import defaultdict
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from ordermill.operators.csv_rules import checked_files, csv_file_verdict
 from ordermill.operators.dedup import latest_per_key
 from ordermill.operators.enrich import upload_enrich
-from ordermill.plans.layout import QUARANTINE, UPLOAD_LEDGER, UPLOAD_STAGING, UPLOAD_VERDICTS
+from ordermill.plans.layout import QUARANTINE, UPLOAD_LEDGER, UPLOAD_MERGES, UPLOAD_STAGING, UPLOAD_VERDICTS
 from ordermill.schema import CANONICAL
 from ordermill.sinks.tables import TableStore
 from ordermill.sources.uploads import FILE_KEY, REJECTED_PREFIX, UPLOAD_PREFIX, pending_uploads
@@ -39,6 +40,13 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
 ])
 
+# Partitions that a merge replaced, and the run that holds their rows now.
+MERGES_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("merged_into", T.StringType()),
+])
+
 # The upload staging table is laid out by order date and clustered by these.
 LAYOUT_PARTITION = ("order_date",)
 LAYOUT_CLUSTER = ("region", "order_status")
@@ -97,23 +105,25 @@ def upload_ingest(objects: DataFrame, store: TableStore, run_id: str | None = No
     checked = checked_files(pending_uploads(objects, read_ledger(store))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    store.append(
-        upload_staging_rows(checked), _run_folder(run_id),
-        partition_by=LAYOUT_PARTITION, sort_within=LAYOUT_CLUSTER,
-    )
-    store.append(quarantine_rows(checked).select("*", tag), QUARANTINE)
-    store.append(csv_file_verdict(checked).select("*", tag), UPLOAD_VERDICTS)
-    ledger_rows = checked.select(
-        *FILE_KEY, "size_bytes", "uploaded_at",
-        F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-        tag,
-    )
-    store.append(ledger_rows, UPLOAD_LEDGER)
-    checked.unpersist()
+    try:
+        store.append(
+            upload_staging_rows(checked), _run_folder(run_id),
+            partition_by=LAYOUT_PARTITION, sort_within=LAYOUT_CLUSTER,
+        )
+        store.append(quarantine_rows(checked).select("*", tag), QUARANTINE)
+        store.append(csv_file_verdict(checked).select("*", tag), UPLOAD_VERDICTS)
+        ledger_rows = checked.select(
+            *FILE_KEY, "size_bytes", "uploaded_at",
+            F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+            tag,
+        )
+        store.append(ledger_rows, UPLOAD_LEDGER)
+    finally:
+        checked.unpersist()
     return read_upload_staging(store)
 
 
-def committed_runs(store: TableStore) -> list[str]:
+def _loaded_runs(store: TableStore) -> list[str]:
     """Ids of committed runs that loaded rows (one per run, a short list).
 
     Runs are committed when the ledger names them; a run whose files were all
@@ -125,14 +135,70 @@ def committed_runs(store: TableStore) -> list[str]:
     return sorted(r.run_id for r in loaded.select("run_id").distinct().collect())
 
 
+def upload_partitions(store: TableStore) -> str | None:
+    """The partitions that make up the upload staging table, as a condition on run_id and order_date.
+
+    They are those of committed runs, and of merges in place of what these merged.  NULL if there are none.
+    """
+    runs, merged = _loaded_runs(store), defaultdict(set)
+    if store.exists(UPLOAD_MERGES):
+        for row in store.read(UPLOAD_MERGES, MERGES_SCHEMA).distinct().collect():
+            merged[row.run_id].add(row.order_date)
+            runs.append(row.merged_into)
+    parts = []
+    for run in sorted(set(runs)):
+        gone = " OR ".join(f"order_date <=> {f"DATE'{day}'" if day else 'NULL'}" for day in sorted(merged[run], key=str))
+        parts.append(f"(run_id = '{run}'" + (f" AND NOT ({gone})" if gone else "") + ")")
+    return " OR ".join(parts) or None
+
+
+def _upload_files(store: TableStore) -> DataFrame:
+    """Rows of the upload staging table with their run_id; the condition on partitions prunes the scan."""
+    schema = T.StructType([*CANONICAL.fields, T.StructField("run_id", T.StringType())])
+    partitions = upload_partitions(store)
+    if partitions is None:
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.schema(schema).parquet(store.path(UPLOAD_STAGING)).where(partitions)
+
+
 def read_upload_staging(store: TableStore) -> DataFrame:
     """The upload staging table: rows of committed runs, partitioned by order_date."""
-    paths = [store.path(_run_folder(r)) for r in committed_runs(store)]
-    if not paths:
-        return store.spark.createDataFrame([], CANONICAL)
-    schema = T.StructType([*CANONICAL.fields, T.StructField("run_id", T.StringType())])
-    rows = store.spark.read.schema(schema).option("basePath", store.path(UPLOAD_STAGING)).parquet(*paths)
-    return rows.select(*[f.name for f in CANONICAL.fields])
+    return _upload_files(store).select(*[f.name for f in CANONICAL.fields])
+
+
+def upload_partition_files(store: TableStore) -> DataFrame:
+    """Per order_date: rows stored for it, and the data files that hold them."""
+    return _upload_files(store).groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("_metadata.file_path").alias("files")
+    )
+
+
+def merge_uploads(store: TableStore, file_bytes: int = 128 << 20) -> int:
+    """Merge the files that several runs left for one order date; returns how many partitions were merged.
+
+    The merged rows are written beside the old files.  Appending to the list of merges then puts them in
+    place of the old ones in one step: until then, and if the merge fails, readers see the old files.
+    Files no longer in the table stay in storage for whoever is still reading them.  A date whose rows
+    are in one file, or come from one run and fill several, is left as it is.
+    """
+    current = _upload_files(store)
+    files = current.select("order_date", "run_id", "_metadata.file_path", "_metadata.file_size").distinct()
+    dates = files.groupBy("order_date").agg(
+        F.collect_set("run_id").alias("runs"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes")
+    ).where((F.col("files") > 1) & ((F.size("runs") > 1) | (F.col("bytes") < file_bytes)))
+    # One row per calendar date.
+    todo = dates.select("order_date", "runs", F.ceil(F.col("bytes") / file_bytes).cast("int").alias("parts")).collect()
+    if not todo:
+        return 0
+    merged_into = new_run_id()
+    days = store.spark.createDataFrame([(r.order_date, r.parts) for r in todo], "of_date date, parts int")
+    rows = current.join(F.broadcast(days), F.col("order_date").eqNullSafe(F.col("of_date")))
+    part = F.pmod(F.xxhash64("order_id"), F.col("parts"))
+    rows = rows.repartition("order_date", part).select(*[f.name for f in CANONICAL.fields])
+    rows.sortWithinPartitions(*LAYOUT_PARTITION, *LAYOUT_CLUSTER).write.partitionBy(*LAYOUT_PARTITION).parquet(store.path(_run_folder(merged_into)))
+    replaced = [(run, row.order_date, merged_into) for row in todo for run in row.runs]
+    store.append(store.spark.createDataFrame(replaced, MERGES_SCHEMA).coalesce(1), UPLOAD_MERGES)
+    return len(replaced)
 
 
 def _committed(store: TableStore, table: str, keep_run: bool = False) -> DataFrame:

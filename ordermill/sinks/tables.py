@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,19 @@ _SNAPSHOT_PREFIX = "_snapshot_"
 
 
 class TableStore:
-    """Tables under one root folder, addressed as ``layer/name``."""
+    """Tables under one root folder, addressed as ``layer/name``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``on_change``, if given, is called with the store and the table's name after each write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, on_change: Callable[[TableStore, str], None] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._on_change = on_change
+
+    def _changed(self, table: str) -> None:
+        if self._on_change:
+            self._on_change(self, table)
 
     # -- paths and listing -------------------------------------------------
     def path(self, table: str) -> str:
@@ -60,6 +68,7 @@ class TableStore:
         version = f"{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
         target = f"{self.path(table)}/{_SNAPSHOT_PREFIX}{version}"
         _write(df, target, "errorifexists", partition_by, sort_within)
+        self._changed(table)
         return self.read(table, df.schema)
 
     def current(self, table: str) -> str | None:
@@ -77,6 +86,7 @@ class TableStore:
     ) -> None:
         """Add ``df``'s rows to the table in one committed job."""
         _write(df, self.path(table), "append", partition_by, sort_within)
+        self._changed(table)
 
     def append_new(self, df: DataFrame, table: str, key: str) -> None:
         """Add the rows of ``df`` whose integer ``key`` the table doesn't hold yet.
@@ -93,11 +103,22 @@ class TableStore:
                 df = df.join(held, key, "left_anti")
         self.append(df, table)
 
-    def create_if_absent(self, table: str, schema: T.StructType) -> None:
-        """Create an empty appended table with ``schema`` unless it exists."""
-        if not self.exists(table):
-            empty = self.spark.createDataFrame([], schema)
-            _write(empty, self.path(table), "append", (), ())
+    def create_if_absent(self, table: str, schema: T.StructType) -> bool:
+        """Create an empty appended table with ``schema`` unless it exists; tells whether it did."""
+        if self.exists(table):
+            return False
+        self.append(self.spark.createDataFrame([], schema), table)
+        return True
+
+    def create_folder(self, table: str) -> bool:
+        """Create the folder of a table that consists of folders, unless it exists; tells whether it did."""
+        fs, hpath = self._fs(self.path(table))
+        if fs.exists(hpath):
+            return False
+        if not fs.mkdirs(hpath):
+            raise OSError(f"cannot create {self.path(table)}")
+        self._changed(table)
+        return True
 
     # -- reading -----------------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ JOBS = [
     "orders_enriched_merge", "curated_key_audit", "curated_source_mix", "revenue_reconciliation",
     "ingest_balance", "upload_partner_quality", "snapshot_drift",
     "stream_handover", "sales_restatement", "order_status_history", "fulfilment_funnel", "customer_cohorts", "sales_cube",
-    "stream_lookup_latency",
+    "stream_lookup_latency", "reject_replay", "upload_compaction", "ensure_tables", "layer_table_scan",
 ]
 
 

@@ -32,7 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Encoded words that a task remembers before it starts anew.
 REMEMBERED = 400_000
 #: Bytes of text encoded at once.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 8 << 20
 #: In place of a token that was merged into its neighbour.
 _GONE = (1 << 20) - 1
 
@@ -43,69 +43,117 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _every_second(chained: np.ndarray) -> np.ndarray:
+    """In each run of places that follow each other directly, the first, third and so on.
+
+    ``chained`` tells for each place but the first whether it follows the one before it.
+    """
+    start = np.flatnonzero(np.r_[True, ~chained])
+    size = len(chained) + 1
+    return (np.arange(size) - np.repeat(start, np.diff(np.r_[start, size]))) % 2 == 0
+
+
 class MergeReplay:
     """Encodes lists of words; the token ids of a word come as little-endian 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        #: The rank of each token under each pair of tokens that it can be cut into.
-        self._pairs = {
+        self._bytes = np.array([ranks[bytes([x])] for x in range(256)], np.int64)
+        # The rank of each token under each pair of tokens that it can be cut into, in the order of pairs.
+        pairs = {
             ranks[token[:i]] << 20 | ranks[token[i:]]: rank
             for token, rank in ranks.items()
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         }
+        self._pairs = np.array(sorted(pairs), np.int64)
+        self._pair_ranks = np.array([pairs[pair] for pair in self._pairs.tolist()], np.int64)
+        # Whether a token can form a pair of lower rank than its own, which then has to be merged first.
+        self._opens_lower = np.zeros(_GONE + 1, bool)
+        for part in (self._pairs >> 20, self._pairs & _GONE):
+            self._opens_lower[part[self._pair_ranks < part]] = True
         self._known: dict[str, bytes] = {}
         self._split = regex.compile(PATTERN).findall
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the token that each pair of tokens merges to, ``_GONE`` if there is none."""
+        pairs = left << 20 | right
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], _GONE)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word after all merges."""
-        rank_of = self._pairs.get
-        data = b"".join(words)
-        ids = [self.ranks[bytes([x])] for x in range(256)]
-        ids = [ids[x] for x in data] + [_GONE]
+        data = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.array([len(word) for word in words], np.int64)
+        ends = np.cumsum(sizes)
         # A word's neighbours end at its edges: both lead to the last place, which pairs with nothing.
         edge = len(data)
-        after, before = [*range(1, edge + 1), edge], [edge, *range(edge)]
-        ends = np.cumsum([len(w) for w in words]).tolist()
-        for end in ends:
-            after[end - 1] = before[end] = edge
-        places: defaultdict[int, list[int]] = defaultdict(list)
-        for i, j in enumerate(after):
-            if (rank := rank_of(ids[i] << 20 | ids[j])) is not None:
-                places[rank].append(i)
-        queue = [*places]
-        heapq.heapify(queue)
+        ids = np.append(self._bytes[data], _GONE)
+        after, before = np.minimum(np.arange(1, edge + 2), edge), np.arange(-1, edge)
+        after[ends - 1] = before[ends - sizes] = edge
+        word = np.repeat(np.arange(len(words)), sizes)
+        rank_at = np.full(edge + 1, _GONE, np.int64)
+        places: defaultdict[int, list[np.ndarray]] = defaultdict(list)
+        queue: list[int] = []
+
+        def enter(at: np.ndarray) -> None:
+            """Look pairs up anew and enter their places into the index."""
+            found = self._ranks_of(ids[at], ids[after[at]])
+            rank_at[at] = found
+            at, found = at[found != _GONE], found[found != _GONE]
+            order = np.argsort(found, kind="stable")
+            at, found = at[order], found[order]
+            cuts = np.flatnonzero(np.diff(found, prepend=-1)).tolist()
+            for first, last, rank in zip(cuts, [*cuts[1:], len(at)], found[cuts].tolist()):
+                if rank not in places:
+                    heapq.heappush(queue, rank)
+                places[rank].append(at[first:last])
+
+        enter(np.arange(edge))
         while queue:
             rank = heapq.heappop(queue)
-            todo = places.pop(rank, ())
-            if len(todo) > 1:
-                todo = sorted(set(todo))
-            for n, i in enumerate(todo):
-                j = after[i]
-                if rank_of(ids[i] << 20 | ids[j]) != rank:
-                    continue  # an earlier merge took one side
-                left, right = before[i], after[j]
-                ids[i], ids[j] = rank, _GONE
-                after[i] = right
-                before[right] = i
-                lowest = rank
-                if (new := rank_of(ids[left] << 20 | rank)) is not None:
-                    if new not in places:
-                        heapq.heappush(queue, new)
-                    places[new].append(left)
-                    lowest = min(lowest, new)
-                if (new := rank_of(rank << 20 | ids[right])) is not None:
-                    if new not in places:
-                        heapq.heappush(queue, new)
-                    places[new].append(i)
-                    lowest = min(lowest, new)
-                if lowest < rank and n + 1 < len(todo):  # the new pair goes first
-                    places[rank] += todo[n + 1 :]
-                    heapq.heappush(queue, rank)
-                    break
-        return [[x for x in ids[a:b] if x != _GONE] for a, b in zip([0, *ends], ends)]
+            at = np.sort(np.concatenate(places.pop(rank)))
+            # A place may have been entered twice, and an earlier merge may have taken one side of it.
+            at = at[(rank_at[at] == rank) & (np.diff(at, prepend=-1) > 0)]
+            now = self._independent(rank, at, ids, word, after, before)
+            if now is not None:
+                places[rank].append(at[~now])
+                heapq.heappush(queue, rank)
+                at = at[now]
+            elif (chained := after[at[:-1]] == at[1:]).any():
+                at = at[_every_second(chained)]
+            gone = after[at]
+            right = after[gone]
+            ids[at], ids[gone], rank_at[gone] = rank, _GONE, _GONE
+            after[at], before[right] = right, at
+            left = before[at]
+            enter(np.concatenate([left[left != edge], at]))
+        left = ids[:-1] != _GONE
+        found = ids[:-1][left].astype("<u4").tobytes()
+        cuts = (4 * np.cumsum(left)[ends - 1]).tolist()
+        return [found[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def _independent(self, rank: int, at: np.ndarray, ids: np.ndarray, word: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray | None:
+        """Which of the places of one rank can be merged at once, None if all can.
+
+        Places in a word are merged from left to right until one opens a pair of lower rank, which has
+        to be merged before the others.
+        """
+        if not self._opens_lower[rank] or not (np.diff(word[at]) == 0).any():
+            return None
+        chosen = _every_second(after[at[:-1]] == at[1:])
+        own = at[chosen]
+        gone, left = after[own], ids[before[own]]
+        left[1:][before[own][1:] == gone[:-1]] = rank
+        lower = np.minimum(self._ranks_of(left, rank), self._ranks_of(rank, ids[after[gone]])) < rank
+        passed = np.cumsum(lower) - lower
+        start = np.flatnonzero(np.diff(word[own], prepend=-1))
+        waits = passed > np.repeat(passed[start], np.diff(np.r_[start, len(own)]))
+        if not waits.any():
+            return None
+        chosen[chosen] = ~waits
+        return chosen
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text."""
@@ -117,7 +165,7 @@ class MergeReplay:
         whole = [self.ranks.get(word) for word in raw]
         merged = iter(self.merge([word for word, rank in zip(raw, whole) if rank is None]))
         for word, rank in zip(new, whole):
-            self._known[word] = np.array(next(merged) if rank is None else [rank], "<u4").tobytes()
+            self._known[word] = next(merged) if rank is None else rank.to_bytes(4, "little")
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -7,7 +7,7 @@ scores selects its best, and the blocks' selections are merged.  Every pair of q
 scored, so nothing is missed; the work grows with their product, the memory of a task does not.
 
 Vectors that are null or hold a null or non-finite component take no part.  Missing components count
-as 0.  Ties go to the smaller id.  A repeated row is a candidate of its own, but rows with the
+as 0.  Scores are exact; one that doesn't fit 64 bits is an error.  Ties go to the smaller id.  A repeated row is a candidate of its own, but rows with the
 query's id are not; if a query's row is repeated, it is answered once.
 """
 
@@ -29,8 +29,14 @@ VECTORS = 8192
 def integer_weights(vector: Column) -> Column:
     """The scaled components, null unless all are finite."""
     scaled = F.transform(vector, lambda x: x.cast("double") * SCALE)
-    whole = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < 2.0**40))
-    return F.when(whole, F.transform(scaled, lambda x: F.floor(x)))
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
+    too_large = F.exists(scaled, lambda x: F.abs(x) >= 2.0**63)
+    return F.when(finite, F.when(too_large, F.raise_error(F.lit("a component is too large to be scored"))).otherwise(F.transform(scaled, lambda x: F.floor(x))))
+
+
+def _largest(weights: pa.Array) -> int:
+    values = weights.flatten().to_numpy()
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
 
 
 def _postings(weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -53,17 +59,22 @@ def _search(k: int):
         asked = table.filter(pc.field("is_query"))
         held = table.filter(~pc.field("is_query")).sort_by("vec_id")
         query_ids, ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-        scores = np.zeros((len(query_ids), len(ids)), np.int64)
-        if not scores.size:
+        if not len(query_ids) or not len(ids):
             return schema.empty_table()
-        q_terms, q_rows, q_weights, q_starts = _postings(asked["weights"].combine_chunks())
-        terms, rows, weights, starts = _postings(held["weights"].combine_chunks())
+        of_queries, of_vectors = asked["weights"].combine_chunks(), held["weights"].combine_chunks()
+        q_terms, q_rows, q_weights, q_starts = _postings(of_queries)
+        terms, rows, weights, starts = _postings(of_vectors)
+        kind = np.int64
+        if _largest(of_queries) * _largest(of_vectors) * len(q_starts) >= 1 << 63:  # a sum could exceed 64 bits on its way
+            kind, q_weights, weights = object, q_weights.astype(object), weights.astype(object)
+        scores = np.zeros((len(query_ids), len(ids)), kind)
         place = {int(terms[a]): (a, b) for a, b in zip(starts, [*starts[1:], len(terms)])}
         for a, b in zip(q_starts, [*q_starts[1:], len(q_terms)]):
             if found := place.get(int(q_terms[a])):
                 at, weight = rows[slice(*found)], weights[slice(*found)]
                 for query, asks in zip(q_rows[a:b], q_weights[a:b]):
                     scores[query, at] += asks * weight
+        scores = scores.astype(np.int64, copy=False)  # an error if a score doesn't fit
         out = []
         for query, of in zip(query_ids, scores):
             of, own = (of[ids != query], ids[ids != query]) if query in ids else (of, ids)

@@ -227,10 +227,16 @@ def _pairs_across_clusters(lists: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
-def _clusters(candidates: DataFrame, links: DataFrame) -> DataFrame:
+def _links_across_clusters(lists: DataFrame, clusters: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between classes of one list that candidate pairs have not brought together."""
+    pairs = written(_similar(_pairs_across_clusters(lists, clusters), classes), "pairs")
+    return pairs.select("a", "b") if pairs.isEmpty() else _verified(pairs, _sets_of(_ends(pairs), classes, docs))
+
+
+def _clusters(candidates: DataFrame, linked: DataFrame) -> DataFrame:
     """``set_id``, the ``cluster`` that candidate pairs join it to, and its ``component`` by links so far."""
     rows = candidates.withColumnsRenamed({"node": "set_id", "component": "cluster"})
-    return rows.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    return rows.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -253,12 +259,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = _sets_of(_ends(candidates), classes, docs)
     best = candidates.groupBy("a").agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
     links = written(_verified(best, sets), "links")
-    joined = connected_components(candidates)
-    links = written(links.union(_links_in_clusters(_clusters(joined, links), sets)), "links")
-    rest = written(_similar(_pairs_across_clusters(lists, _clusters(joined, links)), classes), "pairs")
-    if not rest.isEmpty():
-        links = links.union(_verified(rest, _sets_of(_ends(rest), classes, docs)))
-    placed = classes.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left").select(
+    joined, linked = connected_components(candidates), connected_components(links)
+    for more in (
+        lambda: _links_in_clusters(_clusters(joined, linked), sets),
+        lambda: _links_across_clusters(lists, _clusters(joined, linked), classes, docs),
+    ):
+        found = written(more(), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            linked = connected_components(links)
+    placed = classes.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component")
     )
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))

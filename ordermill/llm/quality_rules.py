@@ -1,8 +1,8 @@
 """Quality rules with cross-document line frequency.
 
 Lines are normalised (letters in lower case, every digit as 0, nothing else) and hashed.  A line
-found in more than ``max_share`` of the texts of one source, and in three at least, is boilerplate and is removed;
-a text and its near copies count once, so copied prose is no boilerplate.  A document that keeps less
+is boilerplate and is removed if it stands in three texts of one source at least and in more than ``max_share``
+of the source's different texts, where a text and its near copies count once: copied prose is no boilerplate.  A document that keeps less
 than ``min_left`` of its words is depleted and is rejected.  A document also fails on its own if it
 has fewer than 50 words or if more than half of its words stand in repeated three-word windows.
 
@@ -116,40 +116,47 @@ def profile(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), "text").mapInArrow(_profile, PROFILE)
 
 
-def copy_groups(docs: DataFrame) -> DataFrame:
-    """``text_key`` and ``copies``, the group of near copies it belongs to, of each different text."""
+def copy_groups(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``text_key`` and ``copies``, the group of near copies it belongs to, of each different text ``asked`` for."""
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    texts = texts.join(asked.select(F.col("text_key").alias("doc_id")).distinct(), "doc_id", "left_semi")
     return near_duplicate_groups(texts).select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("copies")).distinct()
 
 
-def frequent_lines(profiles: DataFrame, groups: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
-    """Lines that more than ``max_share`` of a source's texts hold, near copies counted once."""
-    texts = profiles.where("n_words > 0").dropDuplicates(["source", "text_key"]).join(groups, "text_key")
-    totals = texts.select("source", "copies").distinct().groupBy(F.col("source").alias("of_source")).agg(F.count(F.lit(1)).alias("n_texts"))
+def _above(counts: DataFrame, totals: DataFrame, max_share: float) -> DataFrame:
+    """Lines of a source that stand in more than ``max_share`` of its ``n_texts``."""
     return (
-        texts.select("source", "copies", F.explode("lines.line").alias("line"))
-        .distinct()
-        .groupBy("source", "line")
-        .agg(F.count(F.lit(1)).alias("n_documents"))
-        .where(F.col("n_documents") >= LEAST_DOCUMENTS)
+        counts.where(F.col("n_documents") >= LEAST_DOCUMENTS)
         .join(totals, F.col("source").eqNullSafe(F.col("of_source")))
         .where(F.col("n_documents") > max_share * F.col("n_texts"))
         .select("source", "line", "n_documents")
     )
 
 
-def boilerplate(profiles: DataFrame, groups: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
-    """For each different text of a source with frequent lines: those lines and the words they hold."""
-    frequent = frequent_lines(profiles, groups, max_share).select(
+def _holding(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``lines`` (source, text_key, line) whose line is chosen for their source."""
+    chosen = chosen.select(
         F.col("source").alias("of_source"), F.col("line").alias("of_line"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("of_salt")
     )
-    lines = (
-        profiles.dropDuplicates(["source", "text_key"])
-        .select("source", "text_key", F.explode("lines").alias("at"))
-        .select("source", "text_key", "at.*", F.pmod("text_key", F.lit(SALTS)).cast("int").alias("salt"))
-    )
+    same = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("line") == F.col("of_line"))
+    return lines.join(chosen, same & (F.pmod("text_key", F.lit(SALTS)) == F.col("of_salt"))).select(lines.columns)
+
+
+def boilerplate(profiles: DataFrame, docs: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
+    """For each different text of a source with frequent lines: those lines and the words they hold.
+
+    Lines are first counted over all different texts.  Only the texts that hold a line above the limit
+    are searched for near copies, and their lines are counted again with near copies as one.
+    """
+    texts = profiles.where("n_words > 0").dropDuplicates(["source", "text_key"])
+    totals = texts.groupBy(F.col("source").alias("of_source")).agg(F.count(F.lit(1)).alias("n_texts"))
+    lines = texts.select("source", "text_key", F.explode("lines").alias("at")).groupBy("source", "text_key", "at.line").agg(F.sum("at.words").alias("words"))
+    often = _above(lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("n_documents")), totals, max_share)
+    held = written(_holding(lines, often), "frequent-lines")
+    groups = copy_groups(docs, held)
+    counts = held.join(groups, "text_key").select("source", "line", "copies").distinct().groupBy("source", "line").agg(F.count(F.lit(1)).alias("n_documents"))
     return (
-        lines.join(frequent, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("line") == F.col("of_line")) & (F.col("salt") == F.col("of_salt")))
+        _holding(held, _above(counts, totals, max_share))
         .groupBy("source", "text_key")
         .agg(F.collect_set("line").alias("frequent"), F.sum("words").alias("words_removed"))
         .withColumnsRenamed({"source": "of_source", "text_key": "of_key"})
@@ -163,11 +170,10 @@ def _same_text(source: Column, text_key: Column) -> Column:
 def judge(docs: DataFrame, max_share: float = MAX_SHARE, min_left: float = MIN_LEFT) -> DataFrame:
     """Counts and verdict of every document."""
     profiles = written(profile(docs), "text-profiles")
-    groups = written(copy_groups(docs), "copy-groups")
     removed = F.coalesce("words_removed", F.lit(0))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.col("n_words") - removed < min_left * F.col("n_words")
-    return profiles.join(boilerplate(profiles, groups, max_share), _same_text(F.col("source"), F.col("text_key")), "left").select(
+    return profiles.join(boilerplate(profiles, docs, max_share), _same_text(F.col("source"), F.col("text_key")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"),
         removed.alias("n_words_removed"), "source", "text_key", "frequent",

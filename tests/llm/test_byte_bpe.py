@@ -21,14 +21,23 @@ def reference(ranks):
     return tiktoken.Encoding("reference", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@settings(max_examples=60, deadline=None)
+@pytest.fixture(scope="module")
+def replay(ranks):
+    return byte_bpe.MergeReplay(ranks)
+
+
+@settings(max_examples=300, deadline=None)
 @given(texts=st.lists(st.text("aaabc 'stre\n\t\x1c\x85\xa0é٣日🎉-._" + "thionger", max_size=80), max_size=20))
-def test_words_merge_as_in_the_library(ranks, reference, texts):
-    replay = byte_bpe.MergeReplay(ranks)
+def test_words_merge_as_in_the_library(replay, reference, texts):
     texts = [*texts, "a" * 300, "<|endoftext|>"]
     assert [np.frombuffer(x, "<u4").tolist() for x in replay.encode(texts)] == [reference.encode_ordinary(t) for t in texts]
 
 
+@pytest.mark.parametrize("text", ["a" * 50_001, "ab" * 30_000, "thethe" * 9000 + "th", "in" * 7 + "g" * 900 + "inging" * 999])
+def test_long_words(replay, reference, text):
+    assert np.frombuffer(replay.encode([text])[0], "<u4").tolist() == reference.encode_ordinary(text)
+
+
 def test_documents_round_trip(spark, ranks, reference):
     texts = ["Of one mind.", "", None, "naïve 日本\n\n  x" * 5000, "Of one mind.", "i" * 3000]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, tokens int")

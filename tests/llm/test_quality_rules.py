@@ -77,10 +77,10 @@ def test_the_same_share_counts_in_sources_of_any_size(spark):
     # A tenth of each source holds the banner, a twenty-fifth an ordinary short line.
     text = lambda i: prose(i, 50) + (f"\n{banner}" if i % 10 == 0 else "") + ("\nYes." if i % 25 == 1 else "")
     rows = [(i, text(i), source) for source, n in sizes.items() for i in range(n)]
-    profiles = quality_rules.profile(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
-    groups = profiles.select("text_key", profiles.text_key.alias("copies")).distinct()
-    found = {r.source: r.n_documents for r in quality_rules.frequent_lines(profiles, groups).collect()}
-    assert found == {"small": 3, "large": 300}
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = quality_rules.boilerplate(quality_rules.profile(docs), docs).collect()
+    assert Counter(r.of_source for r in found) == {"small": 3, "large": 300}
+    assert {(len(r.frequent), r.words_removed) for r in found} == {(1, 5)}
 
 
 def test_clashing_columns_repeated_rows_and_empty_tables(spark):

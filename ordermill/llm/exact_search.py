@@ -74,10 +74,10 @@ def _search(k: int):
                 at, weight = rows[slice(*found)], weights[slice(*found)]
                 for query, asks in zip(q_rows[a:b], q_weights[a:b]):
                     scores[query, at] += asks * weight
-        scores = scores.astype(np.int64, copy=False)  # an error if a score doesn't fit
         out = []
         for query, of in zip(query_ids, scores):
             of, own = (of[ids != query], ids[ids != query]) if query in ids else (of, ids)
+            of = of.astype(np.int64, copy=False)  # an error if a score doesn't fit
             if len(of) > k:
                 least = np.partition(of, -k)[-k]
                 above = np.flatnonzero(of > least)

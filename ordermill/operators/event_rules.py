@@ -21,18 +21,23 @@ from ordermill.schema import EVENT_REQUIRED_KEYS, STATUSES
 from ordermill.sources.events import distinct_messages
 
 
+#: Follows each message's text when it is parsed; no message may hold it.
+_END = "end-of-message-5f0c2a9e71"
+
+
 def with_doc(rows: DataFrame, text: str) -> DataFrame:
     """Add ``doc``, the JSON value that column ``text`` holds, NULL unless it holds just one.
 
     Spark's parser ignores what follows a complete value.  The text is
-    therefore parsed as the only element of a list, where anything after
-    the value is an error or a second element.
+    therefore parsed as the first element of a list whose second element is
+    known: anything after the value is an error, or keeps that element from
+    being read back in its place.
     """
     value = F.col(text)
-    closed = ~F.ltrim(value).startswith("{") | F.rtrim(F.translate(value, "\t\r\n", "   ")).endswith("}")
-    listed = rows.withColumn("_listed", F.when(closed, F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))))
-    item = lambda i: F.try_variant_get("_listed", f"$[{i}]", "variant")
-    return listed.withColumn("doc", F.when(item(1).isNull(), item(0))).drop("_listed")
+    alone = ~value.contains(_END)
+    listed = rows.withColumn("_listed", F.when(alone, F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))))
+    closed = F.try_variant_get("_listed", "$[1]", "string") == _END
+    return listed.withColumn("doc", F.when(closed, F.try_variant_get("_listed", "$[0]", "variant"))).drop("_listed")
 
 
 def _parse_checks(doc: Column, text: Column) -> dict[str, Column]:

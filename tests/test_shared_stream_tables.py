@@ -75,5 +75,6 @@ def test_total_too_large_stops_the_batch_route(spark):
 def test_nothing_may_follow_the_object(spark):
     good = payload()
     texts = [good + b" garbage", good + good, good + b"," + good, good + b"]", b" \n" + good + b"\r\n "]
+    texts[:0] = [good + b"] {}", good + b"],[" + good, good + b"] garbage }", good + b',"x"', b""]
     found = E.event_parse(messages(spark, texts)).orderBy("message_id").collect()
-    assert [r.reject_reason for r in found] == ["invalid_json"] * 4 + [None]
+    assert [r.reject_reason for r in found] == ["invalid_json"] * 9 + [None]

@@ -8,7 +8,7 @@ again, the full windows of one with the empty ones of the other.  If a window ge
 holds, the pieces are spread over more windows.  The gaps that remain are filled from the emptiest
 windows, whose pieces are cut for it.
 
-Each task packs its own documents, some hundred windows at a time, and carries what is left over to
+Each task packs its own documents, some dozen windows at a time, and carries what is left over to
 the next ones.  At the end of a task the rest goes to sequences whose lengths are powers of two,
 which need no padding either.  The same input files and settings give the same sequences.
 
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.byte_bpe import PATTERN, MergeReplay
 
 #: Pieces are combined when they fill this many windows, or are this many.
-WINDOWS, PIECES = 96, 1024
+WINDOWS, PIECES = 32, 1024
 #: Characters of a text that is encoded by merge replay.
 LONG_TEXT = 200_000
 _OUTPUT_BYTES = 4 << 20

@@ -9,8 +9,9 @@ left in the same text.  Strings are judged on the input, not on what is left.
    Whoever has the same surroundings as an earlier place repeats them whole.
 3. Where an anchor has different surroundings, the earliest place of each kind is looked at again if it
    shares the anchor and 34 bytes before or after it with another; equal strings share one of the two.
-   Each of its strings is grouped by its own digest, so that no group holds what merely has a common
-   anchor.  All places of a string but the earliest are repeats.
+   Prefix sums of a polynomial give the hashes of all its strings.  A task first compares the strings it
+   has; only the earliest place of each leaves it, to be compared with those of other tasks.  All places
+   of a string but the earliest are repeats.
 4. The repeats of each text are joined to spans and cut out.
 
 Of texts that are equal as a whole only the first takes part; the others, if long enough, are removed
@@ -27,11 +28,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.tables import written
-from ordermill.llm.textblocks import SpanHash, TextBlock, list_array, text_blocks
+from ordermill.llm.textblocks import SpanHash, TextBlock, list_array, mix, text_blocks
 
 LENGTH = 100
 ANCHOR = 32
@@ -42,6 +43,9 @@ HALF = (LENGTH - ANCHOR) // 2
 
 SURROUNDINGS = """offset bigint, left bigint, right bigint, anchor bigint, doc_id bigint, text_key bigint,
     start bigint, end bigint, bytes binary"""
+STRINGS = "hash bigint, other bigint, doc_id bigint, text_key bigint, start bigint, end bigint"
+#: Surroundings whose strings are compared at once in a task.
+STRINGS_BYTES = 8 << 20
 
 
 def _sliding(x: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -119,18 +123,59 @@ def _surroundings(batches: Iterator[pa.RecordBatch], content: Callable[[np.ndarr
             })
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The digest and place of every string in the bytes of surroundings."""
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for block in text_blocks(batch["bytes"]):
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _text_numbers(batch: pa.RecordBatch) -> np.ndarray:
+    """Numbers for the texts that the rows of a batch come from, in the order of the corpus."""
+    ids, keys = pc.fill_null(batch["doc_id"], np.iinfo(np.int64).min).to_numpy(), batch["text_key"].to_numpy()
+    order = np.lexsort((keys, ids))
+    number = np.zeros(len(order), np.int64)
+    number[order[1:]] = np.cumsum((np.diff(ids[order]) != 0) | (np.diff(keys[order]) != 0))
+    return number
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string in the bytes of surroundings: 128 bits of hash and its earliest place among the rows at hand.
+
+    Its later places among them are repeats for certain.  They become rows without a second hash, one for
+    each run of neighbours, so that a string however frequent leaves a task only once per ``STRINGS_BYTES``.
+    """
+    for batch in _gathered(batches, STRINGS_BYTES):
+        for block in text_blocks(batch["bytes"], batch.nbytes):
             sizes = np.diff(block.offsets) - LENGTH + 1
             row = np.repeat(np.arange(len(sizes)), sizes)
             step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            data, rows = block.data.tobytes(), pa.array(block.first_row + row)
+            at = block.offsets[row] + step
+            hashes, others = (SpanHash(data)(at, at + LENGTH) for data in (block.data, ~block.data))
+            start = batch["start"].to_numpy()[block.first_row + row] + step
+            place = (_text_numbers(batch)[block.first_row + row] << 32) + start
+            order = np.argsort(hashes)
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(others[order]) != 0)
+            groups = np.flatnonzero(new)
+            later = np.empty(len(order), bool)
+            later[order] = place[order] != np.minimum.reduceat(place[order], groups)[np.cumsum(new) - 1]
+            begins = later & ~np.append(False, later[:-1] & (row[1:] == row[:-1]))
+            ends = later & ~np.append(later[1:] & (row[1:] == row[:-1]), False)
+            # A run needs no partner; any evenly spread number sends it on.
+            spread = mix(hashes[begins] + mix(place[begins].view(np.uint64)))
+            rows = pa.array(block.first_row + np.concatenate([row[~later], row[begins]]))
             yield pa.RecordBatch.from_pydict({
-                "string": pa.array([_digest(data[a : a + LENGTH]) for a in (block.offsets[row] + step).tolist()], pa.binary()),
+                "hash": pa.array(np.concatenate([hashes[~later], spread]).view(np.int64)),
+                "other": pa.array(np.concatenate([others[~later], spread]).view(np.int64), mask=np.repeat([False, True], [np.count_nonzero(~later), len(spread)])),
                 "doc_id": batch["doc_id"].take(rows), "text_key": batch["text_key"].take(rows),
-                "start": pa.array(batch["start"].to_numpy()[block.first_row + row] + step),
+                "start": pa.array(np.concatenate([start[~later], start[begins]])),
+                "end": pa.array(np.concatenate([start[~later], start[ends]]) + LENGTH),
             })
 
 
@@ -192,13 +237,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kinds = written(near.groupBy("anchor", "offset", "bytes", "left", "right").agg(F.min(place).alias("earliest")), "kinds")
     copied = near.join(kinds.select("anchor", "offset", "bytes", "earliest"), ["anchor", "offset", "bytes"]).where(~place.eqNullSafe(F.col("earliest")))
     compared = written(_with_shared_half(kinds).select("anchor", "earliest.*"), "compared")
-    strings = written(_near_anchors(docs, compared, np.ndarray.tobytes).mapInArrow(_strings, "string binary, doc_id bigint, text_key bigint, start bigint"), "strings")
-    several = strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = strings.join(several, "string").where(~place.eqNullSafe(F.col("earliest")))
-    spans = repeated.select("doc_id", "text_key", "start", (F.col("start") + LENGTH).alias("end")).union(copied.select("doc_id", "text_key", "start", "end"))
-    gone = written(spans.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_set(F.struct("start", "end")).alias("gone")), "repeats")
-    copies = firsts.select(F.col("of_key").alias("copy_key"), F.col("of_doc").alias("first_id"))
-    rows = docs.join(gone, _same_document(), "left").join(copies, F.col("text_key") == F.col("copy_key")).select(
-        "doc_id", "text", "gone", (~F.col("doc_id").eqNullSafe(F.col("first_id"))).alias("is_copy")
-    )
+    strings = _near_anchors(docs, compared, np.ndarray.tobytes).select("doc_id", "text_key", "start", "bytes").mapInArrow(_strings, STRINGS)
+    earliest = F.min(place).over(Window.partitionBy("hash", "other"))
+    repeated = strings.withColumn("earliest", earliest).where(F.col("other").isNull() | ~place.eqNullSafe(F.col("earliest")))
+    spans = repeated.select("doc_id", "text_key", "start", "end").union(copied.select("doc_id", "text_key", "start", "end"))
+    gone = written(spans.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_list(F.struct("start", "end")).alias("gone")), "repeats")
+    # Which texts are copies is found without moving the texts themselves.
+    copies = docs.select("doc_id", "text_key").join(firsts.withColumnRenamed("of_doc", "first_id"), F.col("text_key") == F.col("of_key"))
+    copies = copies.where(~F.col("doc_id").eqNullSafe(F.col("first_id"))).select(F.col("doc_id").alias("of_doc"), "of_key").distinct()
+    changes = gone.withColumn("is_copy", F.lit(False)).unionByName(copies.withColumn("is_copy", F.lit(True)), allowMissingColumns=True)
+    rows = docs.join(changes, _same_document(), "left").select("doc_id", "text", "gone", F.coalesce("is_copy", F.lit(False)).alias("is_copy"))
     return rows.mapInArrow(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -5,6 +5,10 @@ A whole file is one text value.  ``split_records`` cuts it into records
 CRLF ends a record; blank lines vanish) and ``split_fields`` cuts a record
 into raw fields, which ``field_value`` unquotes.  Possessive quantifiers keep
 the JVM regex engine linear and its stack flat on long quoted fields.
+
+Broken quotes lose nothing: text after a closing quote belongs to the field,
+and a quote that never closes runs to the end of the file.  A CR inside an
+unquoted field is an ordinary character.
 """
 
 from __future__ import annotations
@@ -12,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = '"(?:[^"]++|"")*+"'
+_OPEN_QUOTED = '"(?:[^"]++|"")*+'
+_FILE_TEXT = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 # A field inside a file: quoted, or unquoted text up to a comma or line end.
-_FILE_FIELD = f'(?:{_QUOTED}|[^,"\\r\\n][^,\\r\\n]*+|)'
+_FILE_FIELD = f'(?:{_OPEN_QUOTED}(?:"{_FILE_TEXT})?+|(?!"){_FILE_TEXT})'
 RECORD_PATTERN = f"{_FILE_FIELD}(?:,{_FILE_FIELD})*+"
-# A field inside one record, matched together with the comma that ends it.
-FIELD_PATTERN = f'({_QUOTED}|[^,"][^,]*+|),'
+# A field inside one record, matched together with the comma before it.
+FIELD_PATTERN = f',({_OPEN_QUOTED}(?:"[^,]*+)?+|(?!")[^,]*+)'
 
 
 def split_records(text: Column) -> Column:
@@ -27,14 +32,16 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """array<string> of the raw (still quoted) fields of one record."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(raw: Column) -> Column:
-    """Remove surrounding quotes and undouble inner quotes of a quoted field."""
+    """Remove the quotes around a field, undouble those inside, and keep what follows the closing one."""
+    inside = F.regexp_extract(raw, f"^{_OPEN_QUOTED}", 0)
+    after = F.regexp_extract(raw, f'(?s)^{_OPEN_QUOTED}"(.*)$', 1)
     return F.when(
         raw.startswith('"'),
-        F.replace(F.regexp_extract(raw, '(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"')),
+        F.concat(F.replace(F.substring(inside, 2, 2**31 - 1), F.lit('""'), F.lit('"')), after),
     ).otherwise(raw)
 
 

@@ -57,7 +57,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every secret in every document, false positives removed."""
     docs = documents(spark, folder)
-    return secret_scan.secrets(docs, secret_scan.Forest.trained(secret_scan.labelled_findings(docs)))
+    return secret_scan.secrets(docs, secret_scan.Forest.trained(docs))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

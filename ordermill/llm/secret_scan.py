@@ -2,12 +2,13 @@
 
 Candidates have eight or more characters.  They are words with a digit, of ``name=value`` only the value,
 and with or without digits keys in a format that issuers publish and values given to a name such as
-``password``, as in ``name=value`` or ``name: value``.  Each is described by its length, its character transitions, how much of it common
-words cover, whether it looks like a path, address or number, and its neighbouring words.  The
-forest is trained on labelled findings, of which it reads ``FINDINGS`` at most.
+``password``, as in ``name=value`` or ``name: value``.  Each is described by its length, its character transitions, how
+much of it the most frequent words of the corpus cover, whether it looks like a path, address, number or code, and its
+neighbouring words.
 
-Where nobody has labelled findings, ``label_by_format`` does so from formats that issuers publish and
-from values given to names such as ``password``; it leaves the unclear ones out.
+The forest is trained on findings labelled by hand (``secret_examples``) and, so that it knows what is harmless in the
+corpus at hand, on its candidates where ``label_by_format`` is sure of them, ``FINDINGS`` at most.  Keys in an issuer's
+format are secrets whatever the forest says.
 
 Null and empty texts hold no secrets.  Repeated rows are all scanned.  Texts keep everything but the
 secrets themselves, which become ``[SECRET]``.
@@ -28,10 +29,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.secret_examples import LABELLED
 from ordermill.llm.tables import packed, unpacked, with_text, written
 from ordermill.llm.textblocks import TextBlock, text_blocks
 
 FINDINGS = 20_000
+#: Frequent words that count as a dictionary.
+WORDS = 20_000
+#: A finding labelled by hand counts as many from the corpus.
+BY_HAND = 10
 TREES = 20
 MASK = b"[SECRET]"
 
@@ -56,18 +62,19 @@ _INSIDE = re.compile(
 _ORDINARY = (b"pass", b"secret", b"token", b"credential", b"credentials")
 #: Values that name or count something and give no access.
 _HARMLESS = re.compile(rb"[^@]+@[^@]+\.\w+|[\d.,:/()+-]+|\w+://\S+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|(.)\2{5,}.*|[A-Za-z.,-]*\d{1,4}[.,]?")
-#: Common English syllables and words that secrets don't spell.
-_COMMON = re.compile(rb"the|and|ing|ion|ent|her|for|tha|ter|est|ers|ver|all|with|user|file|test|data|page|item|name|mail|example|version", re.I)
+#: Code that reads a value, and what stands in for one.
+_STANDS_IN = re.compile(rb"[$%{<].*|[a-z_]\w*(\.[a-z_]\w*)+|(your|my|the)[_-].*|(\*|x){6,}", re.I)
+_LETTERS = re.compile(r"[^\W\d_]{3,}")
 
-FEATURES = ("length", "switches", "digits", "distinct", "entropy", "covered", "path", "address", "named", "before", "upper", "issued")
+FEATURES = ("length", "switches", "digits", "distinct", "entropy", "covered", "path", "address", "named", "before", "upper", "signs", "called", "issued")
 
 
 def _classes(value: bytes) -> list[int]:
     return [0 if 48 <= b < 58 else 1 if 97 <= b < 123 else 2 if 65 <= b < 91 else 3 for b in value]
 
 
-def describe(value: bytes, name: bytes, before: bytes) -> list[float]:
-    """The features of a candidate with the name it is given to and the two words before it."""
+def describe(value: bytes, name: bytes, before: bytes, after: bytes, words: frozenset[str]) -> list[float]:
+    """The features of a candidate with the name it is given to, the two words before it and the character after it."""
     kinds, n = _classes(value), len(value)
     counts = Counter(value).values()
     return [
@@ -76,12 +83,14 @@ def describe(value: bytes, name: bytes, before: bytes) -> list[float]:
         kinds.count(0) / n,
         len(counts) / n,
         -sum(c / n * math.log2(c / n) for c in counts),
-        sum(len(m) for m in _COMMON.findall(value)) / n,
+        sum(len(w) for w in _LETTERS.findall(value.decode(errors="ignore").lower()) if w in words) / n,
         float(value.count(b"/") + value.count(b".") + value.count(b"\\")),
         float(b"@" in value or b"://" in value),
         2.0 if _GIVES_ACCESS.search(name) else float(bool(_CREDENTIAL.search(name))),
         float(bool(_CREDENTIAL.search(before))),
         kinds.count(2) / n,
+        float(sum(b in b"$_%{}<>()[]" for b in value)),
+        float(after in (b"(", b"[")),
         float(bool(_ISSUED.fullmatch(value))),
     ]
 
@@ -122,7 +131,7 @@ def _name_before(text: bytes, value: bytes) -> bytes:
     return given[1]
 
 
-def candidates(block: TextBlock) -> Iterator[tuple[int, int, int, bytes, list[float]]]:
+def candidates(block: TextBlock, words: frozenset[str] = frozenset()) -> Iterator[tuple[int, int, int, bytes, list[float]]]:
     """Text number, first and last byte within the text, value and features of each candidate."""
     starts, ends = block.word_starts, block.word_ends
     for w in _words_to_read(block).tolist():
@@ -140,33 +149,54 @@ def candidates(block: TextBlock) -> Iterator[tuple[int, int, int, bytes, list[fl
             value = value.strip(_EDGES)
             if len(value) >= 8 and (re.search(rb"\d", value) or _GIVES_ACCESS.search(name) or _ISSUED.fullmatch(value)):
                 at = start - int(block.offsets[text])
-                yield text, at, at + len(value), value, describe(value, name, before)
+                after = block.data[start + len(value) : min(start + len(value) + 1, ends[w])].tobytes()
+                yield text, at, at + len(value), value, describe(value, name, before, after, words)
 
 
 def label_by_format(value: bytes, features: list[float]) -> int | None:
     """1 for a secret, 0 for something else, None if the format doesn't tell."""
-    if features[FEATURES.index("issued")] or features[FEATURES.index("named")] == 2:
+    if features[FEATURES.index("issued")]:
+        return 1
+    if features[FEATURES.index("called")] or _STANDS_IN.fullmatch(value):
+        return 0
+    if features[FEATURES.index("named")] == 2:
         return 1
     if _HARMLESS.fullmatch(value):
         return 0
     return 1 if features[FEATURES.index("named")] or features[FEATURES.index("before")] else None
 
 
-def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for block in text_blocks(batch["text"]):
-            for _, _, _, value, features in candidates(block):
-                if (label := label_by_format(value, features)) is not None:
-                    order = int.from_bytes(hashlib.md5(value).digest()[:7], "big")
-                    found.append({"order": order, "features": features, "label": float(label)})
-        if found:
-            yield pa.RecordBatch.from_pylist(found, pa.schema([("order", pa.int64()), ("features", pa.list_(pa.float64())), ("label", pa.float64())]))
+def frequent_words(docs: DataFrame, words: int = WORDS) -> frozenset[str]:
+    """The ``words`` most frequent words of the corpus, of three letters or more."""
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    counts = docs.select(word.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return frozenset(r.word for r in counts.orderBy(F.desc("n"), "word").limit(words).collect())
+
+
+def findings_by_hand(labelled: str, words: frozenset[str]) -> list[tuple[list[float], float]]:
+    """Features and label of lines such as ``1 password=...``, the finding being the last candidate of its line."""
+    lines = [line.partition(" ") for line in labelled.strip().splitlines()]
+    last = {}
+    for block in text_blocks(pa.array([text for _, _, text in lines])):
+        last |= {block.first_row + text: features for text, _, _, _, features in candidates(block, words)}
+    return [(last[i], float(label)) for i, (label, _, _) in enumerate(lines) if i in last]
 
 
-def labelled_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
+def labelled_findings(docs: DataFrame, words: frozenset[str], findings: int = FINDINGS) -> DataFrame:
     """Up to ``findings`` different candidates of each label, chosen by a hash of their values."""
-    rows = docs.select("text").mapInArrow(_labelled, "order bigint, features array<double>, label double").dropDuplicates(["order"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for block in text_blocks(batch["text"]):
+                for _, _, _, value, features in candidates(block, words):
+                    if (label := label_by_format(value, features)) is not None:
+                        order = int.from_bytes(hashlib.md5(value).digest()[:7], "big")
+                        found.append({"order": order, "features": features, "label": float(label)})
+            if found:
+                yield pa.RecordBatch.from_pylist(found, pa.schema([("order", pa.int64()), ("features", pa.list_(pa.float64())), ("label", pa.float64())]))
+
+    rows = docs.select("text").mapInArrow(run, "order bigint, features array<double>, label double").dropDuplicates(["order"])
     half = findings // 2
     rows = written(rows, "labelled-findings")
     return rows.where("label = 0").orderBy("order").limit(half).union(rows.where("label = 1").orderBy("order").limit(half))
@@ -175,19 +205,23 @@ def labelled_findings(docs: DataFrame, findings: int = FINDINGS) -> DataFrame:
 class Forest:
     """Trees as nested tuples (feature, threshold, left, right), with a class at each leaf."""
 
-    def __init__(self, trees: list):
-        self.trees = trees
+    def __init__(self, trees: list, words: frozenset[str] = frozenset()):
+        self.trees, self.words = trees, words
 
     @classmethod
-    def trained(cls, findings: DataFrame, trees: int = TREES) -> Forest:
-        """Trained on columns ``features`` and ``label``; without two labels it always gives the one there is."""
-        labels = [r.label for r in findings.select("label").distinct().collect()]
-        if len(labels) < 2:
-            return cls([labels[0] if labels else 0.0])
+    def trained(cls, docs: DataFrame, trees: int = TREES) -> Forest:
+        """Trained for these documents, on their clear findings and those labelled by hand."""
+        words = frequent_words(docs)
+        # Small corpora lack most words of these findings, large ones have them; the forest learns both cases.
+        examples = findings_by_hand(LABELLED, words) + findings_by_hand(LABELLED, words | set(_LETTERS.findall(LABELLED.lower())))
+        by_hand = docs.sparkSession.createDataFrame(examples * BY_HAND, "features array<double>, label double")
+        findings = labelled_findings(docs, words).select("features", "label").union(by_hand)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=7)
-        model = forest.fit(findings.select(array_to_vector("features").alias("features"), "label"))
+        # The forest does not see what settles the case without it.
+        seen = F.slice("features", 1, FEATURES.index("issued"))
+        model = forest.fit(findings.select(array_to_vector(seen).alias("features"), "label"))
         lines = iter([x.strip() for x in model.toDebugString.splitlines() if re.match(r"\s*(If|Else|Predict)", x)])
-        return cls([cls._read(lines) for _ in range(trees)])
+        return cls([cls._read(lines) for _ in range(trees)], words)
 
     @classmethod
     def _read(cls, lines: Iterator[str]):
@@ -200,7 +234,9 @@ class Forest:
         return int(feature), float(threshold), left, cls._read(lines)
 
     def votes(self, features: list[float]) -> float:
-        """The share of trees that take the candidate for a secret."""
+        """The share of trees that take the candidate for a secret; 1 for keys in an issuer's format."""
+        if features[FEATURES.index("issued")]:
+            return 1.0
         total = 0.0
         for node in self.trees:
             while isinstance(node, tuple):
@@ -218,7 +254,7 @@ def secrets(docs: DataFrame, forest: Forest) -> DataFrame:
             for block in text_blocks(batch["text"]):
                 rows = [
                     (batch["doc_id"][block.first_row + text].as_py(), start, end, votes, hashlib.sha256(value).hexdigest())
-                    for text, start, end, value, features in candidates(block)
+                    for text, start, end, value, features in candidates(block, forest.words)
                     if (votes := forest.votes(features)) > 0.5
                 ]
                 if rows:
@@ -234,7 +270,7 @@ def redacted(docs: DataFrame, forest: Forest) -> DataFrame:
         for batch in batches:
             texts: dict[int, bytes] = {}
             for block in text_blocks(batch["text"]):
-                found = [x for x in candidates(block) if forest.votes(x[4]) > 0.5]
+                found = [x for x in candidates(block, forest.words) if forest.votes(x[4]) > 0.5]
                 for text, start, end, *_ in reversed(found):  # from the end, so that earlier places stay valid
                     row = block.first_row + text
                     old = texts.get(row) or batch["text"][row].as_py().encode()

@@ -24,7 +24,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def masked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, their secrets masked."""
-    return secret_scan.redacted(docs, secret_scan.Forest.trained(secret_scan.labelled_findings(docs)))
+    return secret_scan.redacted(docs, secret_scan.Forest.trained(docs))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections import defaultdict
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -135,30 +134,43 @@ def _loaded_runs(store: TableStore) -> list[str]:
     return sorted(r.run_id for r in loaded.select("run_id").distinct().collect())
 
 
+def _live_runs(store: TableStore) -> dict[str, set]:
+    """Runs and merges whose folders make up the upload staging table, each with the order dates merged away since."""
+    live = {run: set() for run in _loaded_runs(store)}
+    if store.exists(UPLOAD_MERGES):
+        for row in store.read(UPLOAD_MERGES, MERGES_SCHEMA).distinct().collect():
+            live.setdefault(row.run_id, set()).add(row.order_date)
+            live.setdefault(row.merged_into, set())
+    return live
+
+
+def _partitions(live: dict[str, set]) -> str:
+    parts = []
+    for run, merged in sorted(live.items()):
+        gone = " OR ".join(f"order_date <=> {f"DATE'{day}'" if day else 'NULL'}" for day in sorted(merged, key=str))
+        parts.append(f"(run_id = '{run}'" + (f" AND NOT ({gone})" if gone else "") + ")")
+    return " OR ".join(parts)
+
+
 def upload_partitions(store: TableStore) -> str | None:
     """The partitions that make up the upload staging table, as a condition on run_id and order_date.
 
     They are those of committed runs, and of merges in place of what these merged.  NULL if there are none.
     """
-    runs, merged = _loaded_runs(store), defaultdict(set)
-    if store.exists(UPLOAD_MERGES):
-        for row in store.read(UPLOAD_MERGES, MERGES_SCHEMA).distinct().collect():
-            merged[row.run_id].add(row.order_date)
-            runs.append(row.merged_into)
-    parts = []
-    for run in sorted(set(runs)):
-        gone = " OR ".join(f"order_date <=> {f"DATE'{day}'" if day else 'NULL'}" for day in sorted(merged[run], key=str))
-        parts.append(f"(run_id = '{run}'" + (f" AND NOT ({gone})" if gone else "") + ")")
-    return " OR ".join(parts) or None
+    return _partitions(_live_runs(store)) or None
 
 
 def _upload_files(store: TableStore) -> DataFrame:
-    """Rows of the upload staging table with their run_id; the condition on partitions prunes the scan."""
+    """Rows of the upload staging table with their run_id; the condition on partitions prunes the scan.
+
+    Only folders of committed runs are listed, so nothing that a crashed run left can disturb the read.
+    """
     schema = T.StructType([*CANONICAL.fields, T.StructField("run_id", T.StringType())])
-    partitions = upload_partitions(store)
-    if partitions is None:
+    live = _live_runs(store)
+    if not live:
         return store.spark.createDataFrame([], schema)
-    return store.spark.read.schema(schema).parquet(store.path(UPLOAD_STAGING)).where(partitions)
+    reader = store.spark.read.schema(schema).option("basePath", store.path(UPLOAD_STAGING))
+    return reader.parquet(*[store.path(_run_folder(run)) for run in sorted(live)]).where(_partitions(live))
 
 
 def read_upload_staging(store: TableStore) -> DataFrame:

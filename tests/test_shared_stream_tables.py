@@ -11,7 +11,8 @@ from ordermill.plans.batch import batch_staging_rows
 from ordermill.plans.events import event_backfill
 from ordermill.schema import CANONICAL, SNAPSHOT
 from ordermill.sinks.tables import TableStore
-from ordermill.sources.events import message_stream
+from ordermill.sources import events
+from ordermill.sources.events import land_messages, message_stream
 from ordermill.streaming import ingest as S
 from tests.test_event_rules import T0, messages, payload
 
@@ -54,6 +55,16 @@ def test_stream_then_backfill_twice_and_a_new_checkpoint(spark, store):
     assert S.read_lookup(store).count() == 11
 
 
+def test_a_larger_backlog_makes_no_more_batches(spark, store, monkeypatch):
+    monkeypatch.setattr(events, "MESSAGES_PER_FILE", 5)
+    folder = f"{store.root}/backlog"
+    files = land_messages(orders(spark, range(0, 40)), folder, 2)
+    (query,) = S.stream_ingest(message_stream(spark, folder, files), store, f"{store.root}/a")
+    S.await_all([query])
+    assert files == 4 and len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == 2
+    assert held(store) == ([i for i in range(40) if i % 4 != 3], list(range(3, 40, 4)))
+
+
 def test_a_run_that_stopped_between_its_tables_is_completed(spark, store):
     event_backfill(orders(spark, range(0, 3)), store)  # no rejects yet
     event_backfill(orders(spark, range(0, 4)), store)

@@ -16,7 +16,6 @@ import heapq
 import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -157,10 +156,12 @@ class MergeReplay:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text."""
-        split = [self._split(text) for text in texts]
+        # One object stands for all occurrences of a word, so that the lists take little memory.
+        seen: dict[str, str] = {}
+        split = [[*map(seen.setdefault, words, words)] for words in map(self._split, texts)]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = [*set(chain.from_iterable(split)).difference(self._known)]
+        new = [word for word in seen if word not in self._known]
         raw = [word.encode() for word in new]
         whole = [self.ranks.get(word) for word in raw]
         merged = iter(self.merge([word for word, rank in zip(raw, whole) if rank is None]))

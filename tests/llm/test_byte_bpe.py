@@ -1,6 +1,7 @@
 """Encoding against an independent tokenizer library, and exact round trips."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -38,6 +39,17 @@ def test_long_words(replay, reference, text):
     assert np.frombuffer(replay.encode([text])[0], "<u4").tolist() == reference.encode_ordinary(text)
 
 
+def test_repeated_words_take_little_memory(replay):
+    texts = [" words that occur again" * 500] * 200
+    replay.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        replay.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 10e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_documents_round_trip(spark, ranks, reference):
     texts = ["Of one mind.", "", None, "naïve 日本\n\n  x" * 5000, "Of one mind.", "i" * 3000]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, tokens int")

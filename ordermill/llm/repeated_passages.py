@@ -9,9 +9,10 @@ left in the same text.  Strings are judged on the input, not on what is left.
    Whoever has the same surroundings as an earlier place repeats them whole.
 3. Where an anchor has different surroundings, the earliest place of each kind is looked at again if it
    shares the anchor and 34 bytes before or after it with another; equal strings share one of the two.
-   Prefix sums of a polynomial give the hashes of all its strings.  A task first compares the strings it
-   has; only the earliest place of each leaves it, to be compared with those of other tasks.  All places
-   of a string but the earliest are repeats.
+   Prefix sums of a polynomial give the hashes of all its strings.  Equal strings have equal anchors, so all
+   surroundings of an anchor are compared in one task.  Only those of very frequent anchors are shared out;
+   there the earliest place of each string leaves the task, to be compared with those of other tasks.  All
+   places of a string but the earliest are repeats.
 4. The repeats of each text are joined to spans and cut out.
 
 Of texts that are equal as a whole only the first takes part; the others, if long enough, are removed
@@ -45,7 +46,9 @@ SURROUNDINGS = """offset bigint, left bigint, right bigint, anchor bigint, doc_i
     start bigint, end bigint, bytes binary"""
 STRINGS = "hash bigint, other bigint, doc_id bigint, text_key bigint, start bigint, end bigint"
 #: Surroundings whose strings are compared at once in a task.
-STRINGS_BYTES = 8 << 20
+STRINGS_BYTES = 4 << 20
+#: An anchor with more different surroundings than these is shared out over tasks.
+TOGETHER = 1000
 
 
 def _sliding(x: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -124,13 +127,20 @@ def _surroundings(batches: Iterator[pa.RecordBatch], content: Callable[[np.ndarr
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes."""
+    """The same rows, which come in the order of their anchors, in batches of about ``size`` bytes.
+
+    Rows with one anchor stay together, unless the anchor is shared out.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
         if sum(b.nbytes for b in held) >= size:
-            yield pa.concat_batches(held)
-            held = []
+            rows = pa.concat_batches(held)
+            anchor = rows["anchor"].to_numpy()
+            whole = len(rows) if rows["is_shared"][-1].as_py() else int(np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))[-1])
+            if whole:
+                yield rows.slice(0, whole)
+            held = [rows.slice(whole)] if whole < len(rows) else []
     if held:
         yield pa.concat_batches(held)
 
@@ -145,10 +155,10 @@ def _text_numbers(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string in the bytes of surroundings: 128 bits of hash and its earliest place among the rows at hand.
+    """The repeated strings in the bytes of surroundings, one row without a second hash for each run of neighbours.
 
-    Its later places among them are repeats for certain.  They become rows without a second hash, one for
-    each run of neighbours, so that a string however frequent leaves a task only once per ``STRINGS_BYTES``.
+    Where an anchor is shared out, other tasks may hold earlier places.  Then every string becomes a row too, with
+    128 bits of hash and its earliest place among the rows at hand: once per ``STRINGS_BYTES``, however frequent it is.
     """
     for batch in _gathered(batches, STRINGS_BYTES):
         for block in text_blocks(batch["bytes"], batch.nbytes):
@@ -167,15 +177,16 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             later[order] = place[order] != np.minimum.reduceat(place[order], groups)[np.cumsum(new) - 1]
             begins = later & ~np.append(False, later[:-1] & (row[1:] == row[:-1]))
             ends = later & ~np.append(later[1:] & (row[1:] == row[:-1]), False)
+            asked = ~later & batch["is_shared"].to_numpy(zero_copy_only=False)[block.first_row + row]
             # A run needs no partner; any evenly spread number sends it on.
             spread = mix(hashes[begins] + mix(place[begins].view(np.uint64)))
-            rows = pa.array(block.first_row + np.concatenate([row[~later], row[begins]]))
+            rows = pa.array(block.first_row + np.concatenate([row[asked], row[begins]]))
             yield pa.RecordBatch.from_pydict({
-                "hash": pa.array(np.concatenate([hashes[~later], spread]).view(np.int64)),
-                "other": pa.array(np.concatenate([others[~later], spread]).view(np.int64), mask=np.repeat([False, True], [np.count_nonzero(~later), len(spread)])),
+                "hash": pa.array(np.concatenate([hashes[asked], spread]).view(np.int64)),
+                "other": pa.array(np.concatenate([others[asked], spread]).view(np.int64), mask=np.repeat([False, True], [np.count_nonzero(asked), len(spread)])),
                 "doc_id": batch["doc_id"].take(rows), "text_key": batch["text_key"].take(rows),
-                "start": pa.array(np.concatenate([start[~later], start[begins]])),
-                "end": pa.array(np.concatenate([start[~later], start[ends]]) + LENGTH),
+                "start": pa.array(np.concatenate([start[asked], start[begins]])),
+                "end": pa.array(np.concatenate([start[asked], start[ends]]) + LENGTH),
             })
 
 
@@ -226,6 +237,14 @@ def _with_shared_half(kinds: DataFrame) -> DataFrame:
     return halves.join(shared, "half").select("anchor", "earliest").distinct()
 
 
+def _by_anchor(near: DataFrame, compared: DataFrame) -> DataFrame:
+    """Surroundings in the order of their anchors, those of an anchor in one task unless it ``is_shared``."""
+    frequent = compared.groupBy(F.col("anchor").alias("of_anchor")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TOGETHER).select("of_anchor")
+    rows = near.join(F.broadcast(frequent), F.col("anchor") == F.col("of_anchor"), "left").withColumn("is_shared", F.col("of_anchor").isNotNull())
+    part = F.when(F.col("is_shared"), F.xxhash64("doc_id", "text_key", "start"))
+    return rows.select("anchor", "is_shared", "doc_id", "text_key", "start", "bytes").repartition("anchor", part).sortWithinPartitions("anchor")
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per document: its length, the bytes and spans removed, and the bytes ``kept``."""
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -236,11 +255,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "text_key", "start")
     kinds = written(near.groupBy("anchor", "offset", "bytes", "left", "right").agg(F.min(place).alias("earliest")), "kinds")
     copied = near.join(kinds.select("anchor", "offset", "bytes", "earliest"), ["anchor", "offset", "bytes"]).where(~place.eqNullSafe(F.col("earliest")))
+    copied = written(copied.select("doc_id", "text_key", "start", "end"), "copied")
     compared = written(_with_shared_half(kinds).select("anchor", "earliest.*"), "compared")
-    strings = _near_anchors(docs, compared, np.ndarray.tobytes).select("doc_id", "text_key", "start", "bytes").mapInArrow(_strings, STRINGS)
+    strings = _by_anchor(_near_anchors(docs, compared, np.ndarray.tobytes), compared).mapInArrow(_strings, STRINGS)
     earliest = F.min(place).over(Window.partitionBy("hash", "other"))
     repeated = strings.withColumn("earliest", earliest).where(F.col("other").isNull() | ~place.eqNullSafe(F.col("earliest")))
-    spans = repeated.select("doc_id", "text_key", "start", "end").union(copied.select("doc_id", "text_key", "start", "end"))
+    spans = repeated.select("doc_id", "text_key", "start", "end").union(copied)
     gone = written(spans.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_key")).agg(F.collect_list(F.struct("start", "end")).alias("gone")), "repeats")
     # Which texts are copies is found without moving the texts themselves.
     copies = docs.select("doc_id", "text_key").join(firsts.withColumnRenamed("of_doc", "first_id"), F.col("text_key") == F.col("of_key"))

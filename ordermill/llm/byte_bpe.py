@@ -58,7 +58,7 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._bytes = np.array([ranks[bytes([x])] for x in range(256)], np.int64)
+        self._bytes = np.array([ranks[bytes([x])] for x in range(256)], np.int32)
         # The rank of each token under each pair of tokens that it can be cut into, in the order of pairs.
         pairs = {
             ranks[token[:i]] << 20 | ranks[token[i:]]: rank
@@ -67,7 +67,7 @@ class MergeReplay:
             if token[:i] in ranks and token[i:] in ranks
         }
         self._pairs = np.array(sorted(pairs), np.int64)
-        self._pair_ranks = np.array([pairs[pair] for pair in self._pairs.tolist()], np.int64)
+        self._pair_ranks = np.array([pairs[pair] for pair in self._pairs.tolist()], np.int32)
         # Whether a token can form a pair of lower rank than its own, which then has to be merged first.
         self._opens_lower = np.zeros(_GONE + 1, bool)
         for part in (self._pairs >> 20, self._pairs & _GONE):
@@ -77,22 +77,23 @@ class MergeReplay:
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair of tokens merges to, ``_GONE`` if there is none."""
-        pairs = left << 20 | right
+        pairs = np.asarray(left, np.int64) << 20 | right
         at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
-        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], _GONE)
+        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], np.int32(_GONE))
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word after all merges."""
         data = np.frombuffer(b"".join(words), np.uint8)
         sizes = np.array([len(word) for word in words], np.int64)
         ends = np.cumsum(sizes)
+        # Places and ids fit 32 bits, which halves the memory.
         # A word's neighbours end at its edges: both lead to the last place, which pairs with nothing.
         edge = len(data)
-        ids = np.append(self._bytes[data], _GONE)
-        after, before = np.minimum(np.arange(1, edge + 2), edge), np.arange(-1, edge)
+        ids = np.append(self._bytes[data], np.int32(_GONE))
+        after, before = np.minimum(np.arange(1, edge + 2, dtype=np.int32), np.int32(edge)), np.arange(-1, edge, dtype=np.int32)
         after[ends - 1] = before[ends - sizes] = edge
-        word = np.repeat(np.arange(len(words)), sizes)
-        rank_at = np.full(edge + 1, _GONE, np.int64)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        rank_at = np.full(edge + 1, _GONE, np.int32)
         places: defaultdict[int, list[np.ndarray]] = defaultdict(list)
         queue: list[int] = []
 
@@ -109,7 +110,7 @@ class MergeReplay:
                     heapq.heappush(queue, rank)
                 places[rank].append(at[first:last])
 
-        enter(np.arange(edge))
+        enter(np.arange(edge, dtype=np.int32))
         while queue:
             rank = heapq.heappop(queue)
             at = np.sort(np.concatenate(places.pop(rank)))

@@ -182,8 +182,8 @@ def judge(docs: DataFrame, max_share: float = MAX_SHARE, min_left: float = MIN_L
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
         for block in text_blocks(batch["text"]):
+            texts = []
             starts, ends, _ = _line_bounds(block)
             hashes, at = normal_line_hashes(block, starts, ends), np.searchsorted(starts, block.offsets)
             for i in range(len(block)):
@@ -196,7 +196,8 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         kept[a - block.offsets[i] : b - block.offsets[i] + 1] = False
                     text = text[kept[:-1]]
                 texts.append(text.tobytes())
-        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.binary()).cast(pa.string())], ["row", "clean"])
+            own = batch["row"].slice(block.first_row, len(block))
+            yield pa.RecordBatch.from_arrays([own, pa.array(texts, pa.binary()).cast(pa.string())], ["row", "clean"])
 
 
 def keep_good(docs: DataFrame, max_share: float = MAX_SHARE, min_left: float = MIN_LEFT) -> DataFrame:

@@ -268,17 +268,17 @@ def redacted(docs: DataFrame, forest: Forest) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts: dict[int, bytes] = {}
             for block in text_blocks(batch["text"]):
+                texts: dict[int, bytes] = {}
+                own = batch.slice(block.first_row, len(block))
                 found = [x for x in candidates(block, forest.words) if forest.votes(x[4]) > 0.5]
                 for text, start, end, *_ in reversed(found):  # from the end, so that earlier places stay valid
-                    row = block.first_row + text
-                    old = texts.get(row) or batch["text"][row].as_py().encode()
-                    texts[row] = old[:start] + MASK + old[end:]
-            clean = batch["text"].to_pylist()
-            for row, text in texts.items():
-                clean[row] = text.decode()
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(clean, pa.string())], ["row", "clean"])
+                    old = texts.get(text) or own["text"][text].as_py().encode()
+                    texts[text] = old[:start] + MASK + old[end:]
+                clean = own["text"].to_pylist()
+                for row, text in texts.items():
+                    clean[row] = text.decode()
+                yield pa.RecordBatch.from_arrays([own["row"], pa.array(clean, pa.string())], ["row", "clean"])
 
     rows = packed(docs).select("row", F.col("row.text").alias("text"))
     return unpacked(rows.mapInArrow(run, rows.withColumnRenamed("text", "clean").schema).select(with_text(docs, "clean")), docs)

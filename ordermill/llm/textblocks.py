@@ -1,6 +1,6 @@
 """Whole texts as flat byte arrays, so that work per word or line runs over many texts at once.
 
-A block holds complete texts: about a megabyte of them, or one longer text alone.  Hashes of words,
+A block holds complete texts: about a quarter of a megabyte of them, or one longer text alone.  Hashes of words,
 windows and spans come from one prefix sum of a polynomial with an odd multiplier modulo 2**64.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _WINDOW_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -118,7 +118,11 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut a column of texts or bytes into blocks, a null counting as an empty text."""
+    """Cut a column of texts or bytes into blocks, a null counting as an empty text.
+
+    Before and after them Arrow returns the memory of earlier batches, which it would keep in each Python worker.
+    """
+    pa.default_memory_pool().release_unused()
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return
@@ -131,6 +135,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
         end = min(max(end, row + 1), len(column))
         yield TextBlock(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row)
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 def list_array(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:

@@ -87,3 +87,11 @@ def test_clashing_columns_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, prose(1), "x", 3)] * 2, "doc_id bigint, text string, source string, kept int")
     assert [(r.doc_id, r.kept) for r in quality_rules.keep_good(docs).collect()] == [(1, 3)] * 2
     assert quality_rules.judge(docs.limit(0)).count() == 0
+
+
+def test_large_batches_are_cleaned_in_parts():
+    texts = [f"{prose(i, 20_000)}\nkept" for i in range(6)]
+    batch = pa.RecordBatch.from_pydict({"row": pa.array([{"doc_id": i} for i in range(6)]), "text": texts, "frequent": pa.nulls(6, pa.list_(pa.int64()))})
+    parts = list(quality_rules._without_lines(iter([batch])))
+    assert max(part["clean"].nbytes for part in parts) < batch["text"].nbytes / 2
+    assert [(r["row"]["doc_id"], r["clean"]) for part in parts for r in part.to_pylist()] == list(enumerate(texts))
